@@ -62,3 +62,27 @@ stay_features AS (
 stay_features_full AS (
   SELECT *, {sql_whole_days('last_admittime', 'admittime')} AS days_since_last FROM stay_features
 )"""
+
+
+def output_path(spark: SparkSession, root: str, name: str, base: str | None = None) -> str:
+    """Where job ``name`` writes its table for the input folder ``root`` (stable across reruns)."""
+    import hashlib
+
+    from wardflow.session import shared_dir
+
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
+    return shared_dir(spark, "tables", tag, name)
+
+
+def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing an earlier run) and read it back.
+
+    Reading back cuts the lineage: later stages start from the written files, so a lost
+    executor never forces the whole upstream plan to be recomputed.
+    """
+    if partitions:
+        df = df.repartition(partitions)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
