@@ -55,6 +55,8 @@ def assert_same(spark_df, root, sql, key=None, tol=1e-9):
             if isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (c, a, b)
+                elif math.isinf(x) or math.isinf(y):
+                    assert x == y, (c, a, b)
                 else:
                     assert abs(x - y) <= tol * max(1.0, abs(y)), (c, a, b)
             else:

@@ -41,6 +41,7 @@ def ordered_neighbours(
     position: str | None = None,
     running: Mapping[str, str] | None = None,
     total: str | None = None,
+    running_totals: bool = False,
 ) -> DataFrame:
     """Add sequence columns to ``df``.
 
@@ -52,6 +53,7 @@ def ordered_neighbours(
     position output name for the zero-based position in the sequence
     running  {output: source column} inclusive running sum along the sequence
     total    output name for the number of rows in the entity's sequence
+    running_totals  also add ``<output>_total``, each running column's sum over the sequence
     """
     prev = dict(prev or {})
     nxt = dict(nxt or {})
@@ -94,9 +96,12 @@ def ordered_neighbours(
         g_cols.append(F.coalesce(F.sum(gc).over(before), F.lit(0)).alias(f"{_PREFIX}off"))
     for out in running:
         g_cols.append(F.coalesce(F.sum(f"{_PREFIX}gs_{out}").over(before), F.lit(0)).alias(f"{_PREFIX}ro_{out}"))
+    whole = w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if total is not None:
-        whole = w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         g_cols.append(F.sum(gc).over(whole).alias(f"{_PREFIX}tot"))
+    if running_totals:
+        for out in running:
+            g_cols.append(F.sum(f"{_PREFIX}gs_{out}").over(whole).alias(f"{_PREFIX}rt_{out}"))
     groups = groups.select(*g_cols)
 
     gkeys = [f"{_PREFIX}k{i}" for i in range(len(keys))]
@@ -118,6 +123,8 @@ def ordered_neighbours(
         out_cols.append((F.col(f"{_PREFIX}ro_{out}") + F.col(f"{_PREFIX}r_{out}")).alias(out))
     if total is not None:
         out_cols.append(F.col(f"{_PREFIX}tot").cast("bigint").alias(total))
+    if running_totals:
+        out_cols += [F.col(f"{_PREFIX}rt_{out}").alias(f"{out}_total") for out in running]
     return joined.select(*out_cols)
 
 
