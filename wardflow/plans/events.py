@@ -147,3 +147,12 @@ def dedupe_labevents(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 DEDUPE_LABEVENTS_SQL = "SELECT DISTINCT * FROM labevents"
+
+
+def dedupe_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnoses with verbatim repeats removed: one row per (stay, sequence number)."""
+    dx = read_table(spark, root, "diagnoses_icd", ["subject_id", "hadm_id", "seq_num", "icd_code", "icd_version"])
+    return dx.dropDuplicates(["hadm_id", "seq_num"])
+
+
+DEDUPE_DIAGNOSES_SQL = "SELECT DISTINCT subject_id, hadm_id, seq_num, icd_code, icd_version FROM diagnoses_icd"
