@@ -6,14 +6,16 @@ prefix, each code is expanded into its own prefixes (a code of length L has L of
 those are equi-joined to the code table; the join is a hash join against a small lookup
 table, and the flags are ``max`` aggregates with map-side partial aggregation.
 
-Everything for one stay is computed in a single aggregation keyed by ``hadm_id``, with
-per-version columns, so the profile, the per-version flags and the per-version scores all
-come from one shuffle of the diagnosis rows.
+Everything for one stay is computed in a single aggregation keyed by ``hadm_id``: the
+matched conditions are OR-ed into a 31-bit mask per ICD version, so the profile, the
+per-version flags and the per-version scores all come from one shuffle of small rows; the
+flags and the weighted score are then plain column arithmetic on the masks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,58 +47,69 @@ def code_prefixes(code: Column) -> Column:
 
 
 def _matches(dx: DataFrame, codes: DataFrame, versions: Sequence[int]) -> DataFrame:
-    """Diagnosis rows expanded to (hadm_id, icd_version, condition, weight); no match -> NULL condition."""
+    """Diagnosis rows expanded to (hadm_id, icd_version, bit); ``bit`` is the matched
+    condition's bit (1 << its position in CONDITIONS), NULL when a prefix matches nothing."""
     rows = dx.where(F.col("hadm_id").isNotNull() & F.col("icd_version").isin(*versions)).select(
         "hadm_id", "icd_version", normalize_code("icd_code").alias("code")
     )
     expanded = rows.select("hadm_id", "icd_version", F.explode_outer(code_prefixes(F.col("code"))).alias("prefix"))
+    names = ", ".join(f"'{c}'" for c in CONDITIONS)
+    position = f"(array_position(array({names}), condition) - 1)"
+    bit = F.expr(f"CASE WHEN {position} >= 0 THEN shiftleft(CAST(1 AS BIGINT), CAST({position} AS INT)) END")
     table = codes.where(F.col("icd_version").isin(*versions)).select(
-        F.col("icd_version").alias("__v"), F.col("code_prefix"), "condition", "weight"
+        F.col("icd_version").alias("__v"), F.col("code_prefix"), bit.alias("bit"),
     )
     cond = (F.col("icd_version") == F.col("__v")) & (F.col("prefix") == F.col("code_prefix"))
-    return expanded.join(table, cond, "left").select("hadm_id", "icd_version", "condition", "weight")
+    return expanded.join(table, cond, "left").select("hadm_id", "icd_version", "bit")
 
 
-def _flag(c: str, v: int) -> str:
-    return f"__f{v}_{c}"
+def condition_weights(codes: DataFrame) -> dict[str, int]:
+    """Weight of each condition, read from the code table (31 rows reach the driver)."""
+    rows = codes.groupBy("condition").agg(F.max("weight").alias("w")).collect()
+    return {r.condition: int(r.w) for r in rows}
 
 
 def condition_summary(dx: DataFrame, codes: DataFrame, versions: Sequence[int] = VERSIONS) -> DataFrame:
-    """One row per stay with diagnoses of the given versions: per-version flags, presence, weights."""
+    """One row per stay with diagnoses of the given versions: a 31-bit condition mask and a
+    presence flag per version. Four aggregate expressions, partially aggregated map-side."""
     m = _matches(dx, codes, versions)
     aggs = []
     for v in versions:
         aggs.append(F.max(F.when(F.col("icd_version") == v, 1).otherwise(0)).alias(f"__has{v}"))
-        for c in CONDITIONS:
-            hit = (F.col("icd_version") == v) & (F.col("condition") == c)
-            aggs.append(F.max(F.when(hit, 1).otherwise(0)).alias(_flag(c, v)))
-    for c in CONDITIONS:
-        aggs.append(F.max(F.when(F.col("condition") == c, F.col("weight"))).alias(f"__w_{c}"))
+        aggs.append(
+            F.coalesce(F.bit_or(F.when(F.col("icd_version") == v, F.col("bit"))), F.lit(0).cast("long")).alias(f"__m{v}")
+        )
     return m.groupBy("hadm_id").agg(*aggs)
 
 
-def _score(v: int) -> Column:
+def _flag_of(mask: Column, c: str) -> Column:
+    return (F.shiftright(mask, CONDITIONS.index(c)).bitwiseAND(F.lit(1))).cast("int")
+
+
+def _score(mask: Column, weights: dict[str, int]) -> Column:
     masked = {low: high for high, low in SCORE_HIERARCHY.items()}
     total = F.lit(0)
     for c in CONDITIONS:
-        on = F.col(_flag(c, v)) == 1
+        on = _flag_of(mask, c) == 1
         if c in masked:
-            on = on & (F.col(_flag(masked[c], v)) == 0)
-        total = total + F.when(on, F.coalesce(F.col(f"__w_{c}"), F.lit(0))).otherwise(0)
+            on = on & (_flag_of(mask, masked[c]) == 0)
+        total = total + F.when(on, F.lit(int(weights.get(c, 0)))).otherwise(0)
     return total.cast("int")
 
 
 def flags_for_version(dx: DataFrame, codes: DataFrame, version: int) -> DataFrame:
     """The 31 flags per stay from the stay's codes of one ICD version."""
     s = condition_summary(dx, codes, [version])
-    return s.select("hadm_id", *[F.col(_flag(c, version)).cast("int").alias(c) for c in CONDITIONS])
+    mask = F.col(f"__m{version}")
+    return s.select("hadm_id", *[_flag_of(mask, c).alias(c) for c in CONDITIONS])
 
 
 def scores_by_version(dx: DataFrame, codes: DataFrame, versions: Sequence[int] = VERSIONS) -> DataFrame:
     """van Walraven score per (stay, ICD version present), hierarchy applied, negatives kept."""
+    weights = condition_weights(codes)
     s = condition_summary(dx, codes, versions)
     per_version = F.array(
-        *[F.when(F.col(f"__has{v}") == 1, F.struct(F.lit(v).alias("icd_version"), _score(v).alias("score")))
+        *[F.when(F.col(f"__has{v}") == 1, F.struct(F.lit(v).alias("icd_version"), _score(F.col(f"__m{v}"), weights).alias("score")))
           for v in versions]
     )
     return s.select("hadm_id", F.explode(F.filter(per_version, lambda x: x.isNotNull())).alias("__s")).select(
@@ -110,14 +123,12 @@ PROFILE_COLUMNS = CONDITIONS + ["comorbidity_score"]
 def comorbidity_profile(dx: DataFrame, codes: DataFrame, versions: Sequence[int] = VERSIONS) -> DataFrame:
     """Per stay: each flag is the maximum over versions; the score is the maximum of the
     per-version scores (not a rescoring of the merged flags)."""
+    weights = condition_weights(codes)
     s = condition_summary(dx, codes, versions)
-
-    def best(exprs):
-        return exprs[0] if len(exprs) == 1 else F.greatest(*exprs)
-
-    flags = [best([F.col(_flag(c, v)) for v in versions]).cast("int").alias(c) for c in CONDITIONS]
-    score = best([F.when(F.col(f"__has{v}") == 1, _score(v)) for v in versions]).cast("int")
-    return s.select("hadm_id", *flags, score.alias("comorbidity_score"))
+    merged = reduce(lambda a, b: a.bitwiseOR(b), [F.col(f"__m{v}") for v in versions])
+    scores = [F.when(F.col(f"__has{v}") == 1, _score(F.col(f"__m{v}"), weights)) for v in versions]
+    score = scores[0] if len(scores) == 1 else F.greatest(*scores)
+    return s.select("hadm_id", *[_flag_of(merged, c).alias(c) for c in CONDITIONS], score.cast("int").alias("comorbidity_score"))
 
 
 def unmatched_codes(dx: DataFrame, codes: DataFrame, versions: Sequence[int] = VERSIONS) -> DataFrame:

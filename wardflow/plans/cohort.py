@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import cohort as co
 from wardflow.operators.episodes import exclude_deaths, readmission_labels
-from wardflow.plans.common import SQL_LABELS_CTE, output_path, rate, stays, write_table
+from wardflow.plans.common import SQL_LABELS_CTE, output_path, path_exists, rate, stays, write_table
 from wardflow.plans.comorbidity import SQL_COMORBIDITY_CTE
 from wardflow.plans.common import SQL_STAY_FEATURES_CTE
 from wardflow.plans.events import SQL_STAY_EVENT_COUNTS_CTE
@@ -98,12 +98,15 @@ def build_cohort(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def cohort_table(spark: SparkSession, root: str) -> DataFrame:
-    """The written cohort table of ``root``, built first when it does not exist yet."""
+    """The written cohort of ``root`` for this library version, built first when absent.
+
+    Jobs downstream of the cohort (features, splits, metrics, models) start from this table
+    instead of re-deriving the cohort from the raw inputs in every action.
+    """
     path = output_path(spark, root, "cohort")
-    try:
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
-    except Exception:
-        return build_cohort(spark, root)
+    return build_cohort(spark, root)
 
 
 _PROFILE_SELECT = ", ".join(f"p.{c}" for c in co.PROFILE_COLUMNS)

@@ -64,8 +64,27 @@ stay_features_full AS (
 )"""
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """Fingerprint of this library's source: derived tables written by one version are never
+    read back by another."""
+    if not _CODE_VERSION:
+        import hashlib
+        import pathlib
+
+        h = hashlib.md5()
+        pkg = pathlib.Path(__file__).resolve().parent.parent
+        for f in sorted(pkg.rglob("*.py")):
+            h.update(f.read_bytes())
+        _CODE_VERSION.append(h.hexdigest()[:10])
+    return _CODE_VERSION[0]
+
+
 def output_path(spark: SparkSession, root: str, name: str, base: str | None = None) -> str:
-    """Where job ``name`` writes its table for the input folder ``root`` (stable across reruns)."""
+    """Where job ``name`` writes its table for the input folder ``root`` (stable across reruns
+    of the same library version)."""
     import hashlib
 
     from wardflow.session import shared_dir
@@ -73,7 +92,14 @@ def output_path(spark: SparkSession, root: str, name: str, base: str | None = No
     if base:
         return f"{base.rstrip('/')}/{name}"
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, "tables", tag, name)
+    return shared_dir(spark, "tables", tag, code_version(), name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

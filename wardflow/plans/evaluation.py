@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import metrics as mx
-from wardflow.plans.cohort import BUILD_COHORT_SQL, cohort_plan
+from wardflow.plans.cohort import BUILD_COHORT_SQL, cohort_table
 
 
 def _preds(spark: SparkSession, root: str) -> DataFrame:
-    return mx.standin_predictions(cohort_plan(spark, root))
+    return mx.standin_predictions(cohort_table(spark, root))
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:

@@ -6,43 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import features as fx
-from wardflow.plans.cohort import BUILD_COHORT_SQL, cohort_plan
+from wardflow.plans.cohort import BUILD_COHORT_SQL, cohort_table
 
 
 def fill_missing_features(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs of every cohort stay with a first-admission flag and missing numbers filled."""
-    return fx.fill_missing(cohort_plan(spark, root))
+    return fx.fill_missing(cohort_table(spark, root))
 
 
 def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Observed values of the four categorical inputs in indicator order."""
-    return fx.category_vocabulary(cohort_plan(spark, root))
+    return fx.category_vocabulary(cohort_table(spark, root))
 
 
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
     """0/1 indicator per stay and category value (long form), none dropped."""
-    cohort = cohort_plan(spark, root)
+    cohort = cohort_table(spark, root)
     return fx.one_hot_long(cohort, fx.collect_vocabulary(cohort))
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready features in long form: 39 filled numeric inputs then indicators, with the label."""
-    cohort = cohort_plan(spark, root)
+    cohort = cohort_table(spark, root)
     return fx.feature_matrix_long(fx.fill_missing(cohort), fx.collect_vocabulary(cohort))
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Train/test split of cohort stays: exactly ceil(n / 5) test stays, seed 22."""
-    return fx.holdout_split(cohort_plan(spark, root))
+    return fx.holdout_split(cohort_table(spark, root))
 
 
 def holdout_split_by_patient(spark: SparkSession, root: str) -> DataFrame:
     """Train/test split by patient (about a fifth of patients in test), seed 22."""
-    return fx.holdout_split_by_group(cohort_plan(spark, root))
+    return fx.holdout_split_by_group(cohort_table(spark, root))
 
 
 def _train_labels(spark: SparkSession, root: str) -> DataFrame:
-    cohort = cohort_plan(spark, root)
+    cohort = cohort_table(spark, root)
     split = fx.holdout_split(cohort)
     return cohort.select("hadm_id", F.col("readmitted_30").alias("label")).join(
         split.where(F.col("split") == "train"), "hadm_id"
@@ -51,7 +51,7 @@ def _train_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature matrix scaled by the training split's mean and population deviation."""
-    cohort = cohort_plan(spark, root)
+    cohort = cohort_table(spark, root)
     long = fx.feature_matrix_long(fx.fill_missing(cohort), fx.collect_vocabulary(cohort))
     return fx.standardize_long(long.drop("label"), fx.holdout_split(cohort))
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.cohort import COHORT_COLUMNS, build_cohort
+from wardflow.plans.common import path_exists
 from wardflow.sources.staging import STUDY_TABLES
 
 EVENT_TABLES = ["diagnoses_icd", "procedures_icd", "prescriptions", "labevents"]
@@ -31,13 +32,6 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("subject_id")), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def read_inputs(spark: SparkSession, store: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{store}/inputs/{name}").drop("batch")
 
@@ -78,7 +72,7 @@ def merge_batch(
 
     cohort_dir = f"{store}/cohort"
     parts = [rebuilt]
-    if _exists(spark, cohort_dir):
+    if path_exists(spark, cohort_dir):
         old = spark.read.parquet(cohort_dir)
         kept = old.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
             touched.select("subject_id"), "subject_id", "left_anti"
