@@ -29,12 +29,15 @@ def readmission_labels(
     stays: DataFrame,
     horizon_days: int = READMISSION_HORIZON_DAYS,
     bucket_days: int = BUCKET_DAYS,
+    with_previous_stay: bool = False,
 ) -> DataFrame:
     """Add ``next_admittime``, ``days_to_next`` and ``readmitted_30`` to every stay.
 
     ``days_to_next`` is whole 24-hour periods from this discharge to the next admission,
     rounded down; it can be negative for overlapping stays, which still count. A last stay
-    gets ``readmitted_30 = 0`` (never NULL).
+    gets ``readmitted_30 = 0`` (never NULL). With ``with_previous_stay`` the same pass also
+    adds ``prev_hadm_id``, the previous stay over all stays, so per-stay values of the
+    previous stay can later be attached by a key join instead of another sequence pass.
     """
     labelled = ordered_neighbours(
         stays,
@@ -42,6 +45,7 @@ def readmission_labels(
         order=STAY_ORDER,
         bucket=stay_bucket(bucket_days),
         nxt={"next_admittime": "admittime"},
+        prev={"prev_hadm_id": "hadm_id"} if with_previous_stay else None,
     )
     days = whole_days("dischtime", "next_admittime")
     return labelled.withColumn("days_to_next", days).withColumn(
@@ -88,11 +92,23 @@ STAY_FEATURE_COLUMNS = STAY_FEATURE_SOURCE + [
 ]
 
 
-def stay_features(stays: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """Label all stays, drop deaths, then add length and history over the survivors."""
-    labelled = readmission_labels(stays.select(*STAY_FEATURE_SOURCE), bucket_days=bucket_days)
-    survivors = with_length(exclude_deaths(labelled))
-    return survivor_history(survivors, bucket_days).select(*STAY_FEATURE_COLUMNS)
+def stay_features(stays: DataFrame, bucket_days: int = BUCKET_DAYS, with_previous_stay: bool = False) -> DataFrame:
+    """Label all stays, drop deaths, then add length and history over the survivors.
+
+    The label pass (all stays) and the history pass (survivors) both read the stays
+    directly and are joined by ``hadm_id``; neither pass is nested in the other.
+    """
+    base = stays.select(*STAY_FEATURE_SOURCE)
+    labels = readmission_labels(
+        base.select("hadm_id", "subject_id", "admittime", "dischtime"),
+        bucket_days=bucket_days, with_previous_stay=with_previous_stay,
+    )
+    label_cols = ["hadm_id", "next_admittime", "days_to_next", "readmitted_30"]
+    if with_previous_stay:
+        label_cols.append("prev_hadm_id")
+    history = survivor_history(with_length(exclude_deaths(base)), bucket_days)
+    out = history.join(labels.select(*label_cols), "hadm_id", "inner")
+    return out.select(*STAY_FEATURE_COLUMNS, *(["prev_hadm_id"] if with_previous_stay else []))
 
 
 def readmission_episodes(labelled: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:

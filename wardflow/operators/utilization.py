@@ -61,13 +61,23 @@ def stay_event_counts(
 def previous_utilization(stay_counts: DataFrame) -> DataFrame:
     """The previous stay's three counts as ``prev_num_*``, over all given stays.
 
-    Values are copied as they are: a NULL count of the previous stay stays NULL.
+    Values are copied as they are: a NULL count of the previous stay stays NULL. The
+    sequence pass runs over the stay keys only; the counts are then attached to the
+    previous stay's id by one key join.
     """
-    hist = ordered_neighbours(
-        stay_counts,
+    seq = ordered_neighbours(
+        stay_counts.select("hadm_id", "subject_id", "admittime"),
         entity=["subject_id"],
         order=STAY_ORDER,
         bucket=stay_bucket(),
-        prev={f"prev_{c}": c for c in COUNT_COLUMNS},
+        prev={"prev_hadm_id": "hadm_id"},
     )
-    return hist.select("hadm_id", *[f"prev_{c}" for c in COUNT_COLUMNS])
+    return attach_previous_counts(seq.select("hadm_id", "prev_hadm_id"), stay_counts)
+
+
+def attach_previous_counts(with_prev: DataFrame, stay_counts: DataFrame) -> DataFrame:
+    """Join the counts of ``prev_hadm_id`` (from :func:`stay_event_counts`) as ``prev_num_*``."""
+    prev = stay_counts.select(
+        F.col("hadm_id").alias("prev_hadm_id"), *[F.col(c).alias(f"prev_{c}") for c in COUNT_COLUMNS]
+    )
+    return with_prev.join(prev, "prev_hadm_id", "left").select("hadm_id", *[f"prev_{c}" for c in COUNT_COLUMNS])
