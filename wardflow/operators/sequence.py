@@ -95,7 +95,7 @@ def ordered_neighbours(
     if position is not None:
         g_cols.append(F.coalesce(F.sum(gc).over(before), F.lit(0)).alias(f"{_PREFIX}off"))
     for out in running:
-        g_cols.append(F.coalesce(F.sum(f"{_PREFIX}gs_{out}").over(before), F.lit(0)).alias(f"{_PREFIX}ro_{out}"))
+        g_cols.append(F.sum(f"{_PREFIX}gs_{out}").over(before).alias(f"{_PREFIX}ro_{out}"))
     whole = w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if total is not None:
         g_cols.append(F.sum(gc).over(whole).alias(f"{_PREFIX}tot"))
@@ -120,7 +120,9 @@ def ordered_neighbours(
     if position is not None:
         out_cols.append((F.col(f"{_PREFIX}off") + F.col(rn) - 1).cast("bigint").alias(position))
     for out in running:
-        out_cols.append((F.col(f"{_PREFIX}ro_{out}") + F.col(f"{_PREFIX}r_{out}")).alias(out))
+        # SQL running-sum semantics: NULL until the first non-NULL value of the sequence.
+        ro, r = F.col(f"{_PREFIX}ro_{out}"), F.col(f"{_PREFIX}r_{out}")
+        out_cols.append(F.when(r.isNull(), ro).otherwise(F.coalesce(ro, F.lit(0)) + r).alias(out))
     if total is not None:
         out_cols.append(F.col(f"{_PREFIX}tot").cast("bigint").alias(total))
     if running_totals:
