@@ -19,6 +19,8 @@ CASES = [
     ("frequent_readmitters", jobs.FREQUENT_READMITTERS_SQL, ["rank"]),
     ("length_of_stay_by_admission_type", jobs.LENGTH_OF_STAY_BY_ADMISSION_TYPE_SQL, ["admission_type"]),
     ("length_of_stay_quantiles", jobs.LENGTH_OF_STAY_QUANTILES_SQL, ["admission_type"]),
+    ("readmission_rate_by_discharge_location", jobs.READMISSION_RATE_BY_DISCHARGE_LOCATION_SQL, ["discharge_location"]),
+    ("readmission_rate_by_prior_admissions", jobs.READMISSION_RATE_BY_PRIOR_ADMISSIONS_SQL, ["prior_admissions"]),
 ]
 
 

@@ -12,7 +12,6 @@ from wardflow.plans.common import (
     SQL_STAY_FEATURES_CTE,
     rate,
     sql_fraction_days,
-    sql_whole_days,
     stays,
 )
 
@@ -272,3 +271,32 @@ def approx_length_of_stay_quantiles(spark: SparkSession, root: str) -> DataFrame
     """Approximate median and 90th percentile of stay length per admission type (rank error 1e-4)."""
     df = ep.with_length(stays(spark, root)).select("admission_type", "length")
     return approx_quantiles(df, ["admission_type"], "length", LOS_QUANTILES)
+
+
+def readmission_rate_by_discharge_location(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays per discharge location (unknown location as NULL group)."""
+    return _rate_by(_surviving_labelled(spark, root), "discharge_location")
+
+
+READMISSION_RATE_BY_DISCHARGE_LOCATION_SQL = f"""
+WITH {SQL_LABELS_CTE}
+SELECT discharge_location, count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions,
+       sum(readmitted_30) / count(*) AS rate
+FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED'
+GROUP BY discharge_location
+"""
+
+
+def readmission_rate_by_prior_admissions(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays by the number of earlier surviving stays (0..4, '5+')."""
+    df = ep.stay_features(stays(spark, root))
+    band = F.when(F.col("No_of_admission") >= 5, F.lit("5+")).otherwise(F.col("No_of_admission").cast("string"))
+    return _rate_by(df.withColumn("prior_admissions", band), "prior_admissions")
+
+
+READMISSION_RATE_BY_PRIOR_ADMISSIONS_SQL = f"""
+WITH {SQL_STAY_FEATURES_CTE}
+SELECT CASE WHEN No_of_admission >= 5 THEN '5+' ELSE CAST(No_of_admission AS VARCHAR) END AS prior_admissions,
+       count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
+FROM stay_features_full GROUP BY 1
+"""

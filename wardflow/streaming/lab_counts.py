@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators.utilization import ABNORMAL_FLAG
+from wardflow.plans.common import code_version
 from wardflow.session import shared_dir
 from wardflow.streaming.upserts import current, stream_source, write_batch
 
@@ -60,7 +61,7 @@ def stream_abnormal_lab_counts(spark: SparkSession, root: str) -> DataFrame:
     import hashlib
 
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "streams", tag, "abnormal_lab_counts_v1")
+    base = shared_dir(spark, "streams", tag, code_version(), "abnormal_lab_counts")
     q = start(spark, f"{root.rstrip('/')}/labevents.parquet", f"{base}/result", f"{base}/checkpoint")
     q.awaitTermination()
     return result(spark, f"{base}/result")

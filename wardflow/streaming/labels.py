@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators.episodes import readmission_labels
+from wardflow.plans.common import code_version
 from wardflow.session import shared_dir
 from wardflow.streaming.upserts import current, stream_source, write_batch
 
@@ -62,7 +63,7 @@ def stream_readmission_labels(spark: SparkSession, root: str) -> DataFrame:
     import hashlib
 
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "streams", tag, "readmission_labels_v1")
+    base = shared_dir(spark, "streams", tag, code_version(), "readmission_labels")
     q = start(spark, f"{root.rstrip('/')}/admissions.parquet", f"{base}/store", f"{base}/checkpoint")
     q.awaitTermination()
     return result(spark, f"{base}/store")
