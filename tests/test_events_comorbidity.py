@@ -13,6 +13,7 @@ CASES = [
     (evj, "abnormal_lab_rate_by_item", evj.ABNORMAL_LAB_RATE_BY_ITEM_SQL, ["itemid"]),
     (evj, "top_abnormal_lab_items", evj.TOP_ABNORMAL_LAB_ITEMS_SQL, ["rank"]),
     (evj, "dedupe_labevents", evj.DEDUPE_LABEVENTS_SQL, ["labevent_id"]),
+    (evj, "lab_turnaround_by_item", evj.LAB_TURNAROUND_BY_ITEM_SQL, ["itemid"]),
     (cmj, "elixhauser_flags_icd9", cmj.ELIXHAUSER_FLAGS_ICD9_SQL, ["hadm_id"]),
     (cmj, "elixhauser_flags_icd10", cmj.ELIXHAUSER_FLAGS_ICD10_SQL, ["hadm_id"]),
     (cmj, "van_walraven_scores", cmj.VAN_WALRAVEN_SCORES_SQL, ["hadm_id", "icd_version"]),
@@ -42,3 +43,37 @@ def test_patients_per_item_within_bound(spark, sf001):
     for itemid, results, patients in exact:
         assert got[itemid].results == results
         assert abs(got[itemid].patients_estimate - patients) <= 0.05 * patients
+
+
+def test_turnaround_by_item_small_rows(spark):
+    import datetime as dt
+
+    from wardflow.operators.labs import dedupe_labevents, turnaround_by_item
+
+    t0 = dt.datetime(2150, 1, 1, 8, 0)
+
+    def h(n):
+        return t0 + dt.timedelta(hours=n)
+
+    rows = [
+        (1, 10, t0, h(1)),
+        (1, 10, t0, h(1)),  # re-delivered copy
+        (2, 10, t0, h(30)),
+        (3, 10, t0, h(2)),
+        (4, 10, t0, None),
+        (5, 10, h(5), h(4)),  # stored before the draw time
+        (6, 20, t0, None),
+        (7, 30, t0, h(24)),  # exactly one day is not late
+        (8, 30, t0, h(25)),
+    ]
+    labs = spark.createDataFrame(rows, "labevent_id long, itemid int, charttime timestamp, storetime timestamp")
+    items = spark.createDataFrame([(10, "Creatinine", "Blood"), (20, None, "Urine")], "itemid int, label string, fluid string")
+    got = {r.itemid: r for r in turnaround_by_item(dedupe_labevents(labs), items).collect()}
+    a = got[10]
+    assert (a.label, a.results, a.stored, a.late) == ("Creatinine", 5, 4, 1)
+    # stored turnarounds -1, 1, 2, 30: the nearest-rank median is the 2nd value
+    assert a.median_hours == 1.0 and a.late_share == 0.25
+    b = got[20]
+    assert (b.label, b.fluid, b.results, b.stored, b.median_hours, b.late, b.late_share) == (None, "Urine", 1, 0, None, 0, None)
+    c = got[30]
+    assert (c.label, c.results, c.stored, c.median_hours, c.late, c.late_share) == (None, 2, 2, 24.0, 1, 0.5)

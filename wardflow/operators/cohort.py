@@ -62,3 +62,33 @@ def age_band(age) -> F.Column:
     for lo in range(30, 90, 10):
         expr = expr.when(a < lo + 10, F.lit(f"{lo}-{lo + 9}"))
     return expr.otherwise(F.lit("90+"))
+
+
+def drift_by_year_group(cohort: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per anchor year group ('unknown' for stays without a patient row): cohort stays,
+    30-day readmissions and rate, stays with a comorbidity score and the mean score.
+
+    The cohort is first summed per patient (map-side combine, so a patient with very many
+    stays costs one row per task), then joined to the one-row-per-patient table and summed
+    again per year group.
+    """
+    per_patient = cohort.groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.sum("readmitted_30").cast("bigint").alias("readmissions"),
+        F.count("comorbidity_score").alias("scored_stays"),
+        F.sum("comorbidity_score").cast("bigint").alias("score_sum"),
+    )
+    joined = per_patient.join(patients.select("subject_id", "anchor_year_group"), "subject_id", "left")
+    group = F.coalesce(F.col("anchor_year_group"), F.lit("unknown")).alias("anchor_year_group")
+    out = joined.groupBy(group).agg(
+        F.sum("stays").cast("bigint").alias("stays"),
+        F.sum("readmissions").cast("bigint").alias("readmissions"),
+        F.sum("scored_stays").cast("bigint").alias("scored_stays"),
+        F.sum("score_sum").cast("bigint").alias("score_sum"),
+    )
+    return out.select(
+        "anchor_year_group", "stays", "readmissions",
+        F.try_divide(F.col("readmissions").cast("double"), F.col("stays").cast("double")).alias("rate"),
+        "scored_stays",
+        F.try_divide(F.col("score_sum").cast("double"), F.col("scored_stays").cast("double")).alias("mean_comorbidity_score"),
+    )

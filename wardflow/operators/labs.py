@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.time import seconds_between
+from wardflow.operators.stats import exact_quantiles
 from wardflow.operators.utilization import ABNORMAL_FLAG
 
+# A result counts as late when it is stored more than this many hours after the draw.
+LATE_HOURS = 24.0
+
 
 def abnormal_rate_by_item(labs: DataFrame, items: DataFrame, flag: str = ABNORMAL_FLAG) -> DataFrame:
     """Per analyte: results, abnormal results and their share, with the dictionary entry."""
@@ -47,3 +52,28 @@ def patients_per_item(labs: DataFrame, relative_sd: float = 0.01) -> DataFrame:
 def dedupe_labevents(labs: DataFrame) -> DataFrame:
     """One row per ``labevent_id``; re-delivered copies are identical, so any copy is kept."""
     return labs.dropDuplicates(["labevent_id"])
+
+
+def turnaround_by_item(labs: DataFrame, items: DataFrame, late_hours: float = LATE_HOURS) -> DataFrame:
+    """Per analyte: results, results with a store time, the exact nearest-rank median hours
+    from draw to store, and how many (and what share) were stored more than ``late_hours`` late.
+
+    Counts are one grouped aggregate with map-side combine; the median comes from the two-pass
+    exact quantile operator, so a hot analyte is never ranked whole in one task.
+    """
+    hours = (seconds_between("charttime", "storetime") / 3600).cast("double")
+    timed = labs.select("itemid", hours.alias("hours"))
+    counts = timed.groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count("hours").alias("stored"),
+        F.count(F.when(F.col("hours") > F.lit(late_hours), 1)).alias("late"),
+    )
+    median = exact_quantiles(timed, ["itemid"], "hours", {"median_hours": 0.5}, accuracy=10000).drop("stays")
+    return (
+        counts.join(median, "itemid", "left")
+        .join(items.select("itemid", "label", "fluid"), "itemid", "left")
+        .select(
+            "itemid", "label", "fluid", "results", "stored", "median_hours", "late",
+            F.try_divide(F.col("late").cast("double"), F.col("stored").cast("double")).alias("late_share"),
+        )
+    )

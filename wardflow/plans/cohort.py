@@ -165,3 +165,21 @@ SELECT age_band, count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmi
        sum(readmitted_30) / count(*) AS rate
 FROM b GROUP BY age_band
 """
+
+
+def cohort_drift_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per anchor year group: cohort size, 30-day readmission rate and mean comorbidity score,
+    to watch the cohort shift over time. Starts from the written cohort table."""
+    cohort = cohort_table(spark, root).select("subject_id", "readmitted_30", "comorbidity_score")
+    patients = read_table(spark, root, "patients", ["subject_id", "anchor_year_group"])
+    return co.drift_by_year_group(cohort, patients)
+
+
+COHORT_DRIFT_BY_YEAR_SQL = f"""
+WITH c AS ({BUILD_COHORT_SQL})
+SELECT coalesce(p.anchor_year_group, 'unknown') AS anchor_year_group, count(*)::BIGINT AS stays,
+       sum(c.readmitted_30)::BIGINT AS readmissions, sum(c.readmitted_30) / count(*) AS rate,
+       count(c.comorbidity_score)::BIGINT AS scored_stays, avg(c.comorbidity_score) AS mean_comorbidity_score
+FROM c LEFT JOIN patients p USING (subject_id)
+GROUP BY 1
+"""

@@ -156,3 +156,26 @@ def dedupe_diagnoses(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_DIAGNOSES_SQL = "SELECT DISTINCT subject_id, hadm_id, seq_num, icd_code, icd_version FROM diagnoses_icd"
+
+
+def lab_turnaround_by_item(spark: SparkSession, root: str) -> DataFrame:
+    """Per analyte: median hours from draw to stored result and the share stored more than a
+    day late, over lab results with re-delivered copies removed."""
+    labs = read_table(spark, root, "labevents", ["labevent_id", "itemid", "charttime", "storetime"])
+    return lab_ops.turnaround_by_item(lab_ops.dedupe_labevents(labs), _items(spark, root))
+
+
+LAB_TURNAROUND_BY_ITEM_SQL = """
+WITH l AS (SELECT DISTINCT labevent_id, itemid, charttime, storetime FROM labevents),
+t AS (SELECT itemid, (epoch_us(storetime) - epoch_us(charttime)) / 3600000000.0 AS hours FROM l),
+r AS (SELECT itemid, hours, row_number() OVER (PARTITION BY itemid ORDER BY hours) AS rn,
+             count(*) OVER (PARTITION BY itemid) AS n
+      FROM t WHERE hours IS NOT NULL),
+m AS (SELECT itemid, min(hours) FILTER (WHERE rn >= ceil(0.5 * n)) AS median_hours FROM r GROUP BY itemid),
+c AS (SELECT itemid, count(*)::BIGINT AS results, count(hours)::BIGINT AS stored,
+             count(*) FILTER (WHERE hours > 24)::BIGINT AS late
+      FROM t GROUP BY itemid)
+SELECT c.itemid, d.label, d.fluid, c.results, c.stored, m.median_hours, c.late,
+       CASE WHEN c.stored > 0 THEN c.late / c.stored END AS late_share
+FROM c LEFT JOIN m USING (itemid) LEFT JOIN d_labitems d USING (itemid)
+"""
