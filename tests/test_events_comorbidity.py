@@ -48,7 +48,7 @@ def test_patients_per_item_within_bound(spark, sf001):
 def test_turnaround_by_item_small_rows(spark):
     import datetime as dt
 
-    from wardflow.operators.labs import dedupe_labevents, turnaround_by_item
+    from wardflow.operators.labs import dedupe_labevents, turnaround_by_item, turnaround_hours
 
     t0 = dt.datetime(2150, 1, 1, 8, 0)
 
@@ -68,7 +68,7 @@ def test_turnaround_by_item_small_rows(spark):
     ]
     labs = spark.createDataFrame(rows, "labevent_id long, itemid int, charttime timestamp, storetime timestamp")
     items = spark.createDataFrame([(10, "Creatinine", "Blood"), (20, None, "Urine")], "itemid int, label string, fluid string")
-    got = {r.itemid: r for r in turnaround_by_item(dedupe_labevents(labs), items).collect()}
+    got = {r.itemid: r for r in turnaround_by_item(turnaround_hours(dedupe_labevents(labs)), items).collect()}
     a = got[10]
     assert (a.label, a.results, a.stored, a.late) == ("Creatinine", 5, 4, 1)
     # stored turnarounds -1, 1, 2, 30: the nearest-rank median is the 2nd value

@@ -54,15 +54,21 @@ def dedupe_labevents(labs: DataFrame) -> DataFrame:
     return labs.dropDuplicates(["labevent_id"])
 
 
-def turnaround_by_item(labs: DataFrame, items: DataFrame, late_hours: float = LATE_HOURS) -> DataFrame:
-    """Per analyte: results, results with a store time, the exact nearest-rank median hours
-    from draw to store, and how many (and what share) were stored more than ``late_hours`` late.
+def turnaround_hours(labs: DataFrame) -> DataFrame:
+    """``itemid`` and the hours from draw to stored result (NULL when not stored; negative
+    when the store time precedes the draw time)."""
+    return labs.select("itemid", (seconds_between("charttime", "storetime") / 3600).cast("double").alias("hours"))
+
+
+def turnaround_by_item(timed: DataFrame, items: DataFrame, late_hours: float = LATE_HOURS) -> DataFrame:
+    """Per analyte of ``turnaround_hours`` rows: results, results with a store time, the exact
+    nearest-rank median hours, and how many (and what share) were stored more than
+    ``late_hours`` after the draw.
 
     Counts are one grouped aggregate with map-side combine; the median comes from the two-pass
-    exact quantile operator, so a hot analyte is never ranked whole in one task.
+    exact quantile operator, so a hot analyte is never ranked whole in one task. The passes
+    read ``timed`` several times, so it should be a written table.
     """
-    hours = (seconds_between("charttime", "storetime") / 3600).cast("double")
-    timed = labs.select("itemid", hours.alias("hours"))
     counts = timed.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("results"),
         F.count("hours").alias("stored"),

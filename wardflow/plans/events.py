@@ -158,11 +158,17 @@ def dedupe_diagnoses(spark: SparkSession, root: str) -> DataFrame:
 DEDUPE_DIAGNOSES_SQL = "SELECT DISTINCT subject_id, hadm_id, seq_num, icd_code, icd_version FROM diagnoses_icd"
 
 
-def lab_turnaround_by_item(spark: SparkSession, root: str) -> DataFrame:
+def lab_turnaround_by_item(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per analyte: median hours from draw to stored result and the share stored more than a
-    day late, over lab results with re-delivered copies removed."""
+    day late, over lab results with re-delivered copies removed.
+
+    The copy removal is one shuffle of four lab columns; its narrow (itemid, hours) result is
+    written once and the counting and median passes read that table.
+    """
     labs = read_table(spark, root, "labevents", ["labevent_id", "itemid", "charttime", "storetime"])
-    return lab_ops.turnaround_by_item(lab_ops.dedupe_labevents(labs), _items(spark, root))
+    timed = lab_ops.turnaround_hours(lab_ops.dedupe_labevents(labs))
+    timed = write_table(timed, out or output_path(spark, root, "lab_turnaround_hours"))
+    return lab_ops.turnaround_by_item(timed, _items(spark, root))
 
 
 LAB_TURNAROUND_BY_ITEM_SQL = """
