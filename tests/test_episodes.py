@@ -21,6 +21,7 @@ CASES = [
     ("length_of_stay_quantiles", jobs.LENGTH_OF_STAY_QUANTILES_SQL, ["admission_type"]),
     ("readmission_rate_by_discharge_location", jobs.READMISSION_RATE_BY_DISCHARGE_LOCATION_SQL, ["discharge_location"]),
     ("readmission_rate_by_prior_admissions", jobs.READMISSION_RATE_BY_PRIOR_ADMISSIONS_SQL, ["prior_admissions"]),
+    ("days_to_readmission", jobs.DAYS_TO_READMISSION_SQL, ["days_to_next"]),
 ]
 
 
@@ -29,3 +30,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, sql, key):
     root = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, root), root, sql, key)
+
+
+def test_readmission_delay_histogram_small_rows(spark):
+    from wardflow.operators.episodes import readmission_delay_histogram
+
+    labelled = spark.createDataFrame(
+        [(3, 1), (3, 1), (-4, 1), (-1, 1), (30, 1), (31, 0), (None, 0), (0, 1)],
+        "days_to_next long, readmitted_30 int",
+    )
+    got = [tuple(r) for r in readmission_delay_histogram(labelled).orderBy("days_to_next").collect()]
+    assert got == [(-1, 2, 2 / 6, 2 / 6), (0, 1, 1 / 6, 3 / 6), (3, 2, 2 / 6, 5 / 6), (30, 1, 1 / 6, 1.0)]

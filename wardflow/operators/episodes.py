@@ -8,7 +8,7 @@ sequence passes on purpose: their "previous stay" can differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.time import day_bucket, fractional_days, whole_days
@@ -138,3 +138,23 @@ def readmission_episodes(labelled: DataFrame, bucket_days: int = BUCKET_DAYS) ->
         F.col("__first.admittime").alias("start_time"),
         F.col("__last.dischtime").alias("end_time"),
     )
+
+
+def readmission_delay_histogram(labelled: DataFrame) -> DataFrame:
+    """Readmitted stays of ``readmission_labels`` counted by whole days to the next admission.
+
+    Days below zero (the next admission began before this discharge) share the bucket -1.
+    Adds each bucket's share of all readmissions and the running share up to it. The
+    aggregate has at most horizon + 2 rows, so the running sum over it is cheap.
+    """
+    days = F.greatest(F.col("days_to_next"), F.lit(-1)).cast("bigint").alias("days_to_next")
+    hist = labelled.where(F.col("readmitted_30") == 1).groupBy(days).agg(
+        F.count(F.lit(1)).alias("readmissions")
+    )
+    total = F.sum("readmissions").over(Window.partitionBy())
+    running = F.sum("readmissions").over(Window.orderBy("days_to_next"))
+    return hist.select(
+        "days_to_next", "readmissions",
+        (F.col("readmissions") / total.cast("double")).alias("share"),
+        (running.cast("double") / total.cast("double")).alias("cumulative_share"),
+    )

@@ -300,3 +300,20 @@ SELECT CASE WHEN No_of_admission >= 5 THEN '5+' ELSE CAST(No_of_admission AS VAR
        count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
 FROM stay_features_full GROUP BY 1
 """
+
+
+def days_to_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """How soon readmissions come: surviving stays followed by a 30-day readmission, counted by
+    whole days from discharge to the next admission (-1 for overlapping stays), with each
+    day's share and the running share."""
+    return ep.readmission_delay_histogram(_surviving_labelled(spark, root))
+
+
+DAYS_TO_READMISSION_SQL = f"""
+WITH {SQL_LABELS_CTE},
+h AS (SELECT greatest(days_to_next, -1)::BIGINT AS days_to_next, count(*)::BIGINT AS readmissions
+      FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED' AND readmitted_30 = 1 GROUP BY 1)
+SELECT days_to_next, readmissions, readmissions / sum(readmissions) OVER () AS share,
+       sum(readmissions) OVER (ORDER BY days_to_next) / sum(readmissions) OVER () AS cumulative_share
+FROM h
+"""
