@@ -22,6 +22,7 @@ CASES = [
     ("readmission_rate_by_discharge_location", jobs.READMISSION_RATE_BY_DISCHARGE_LOCATION_SQL, ["discharge_location"]),
     ("readmission_rate_by_prior_admissions", jobs.READMISSION_RATE_BY_PRIOR_ADMISSIONS_SQL, ["prior_admissions"]),
     ("days_to_readmission", jobs.DAYS_TO_READMISSION_SQL, ["days_to_next"]),
+    ("readmission_rate_by_length_band", jobs.READMISSION_RATE_BY_LENGTH_BAND_SQL, ["length_band"]),
 ]
 
 
@@ -41,3 +42,11 @@ def test_readmission_delay_histogram_small_rows(spark):
     )
     got = [tuple(r) for r in readmission_delay_histogram(labelled).orderBy("days_to_next").collect()]
     assert got == [(-1, 2, 2 / 6, 2 / 6), (0, 1, 1 / 6, 3 / 6), (3, 2, 2 / 6, 5 / 6), (30, 1, 1 / 6, 1.0)]
+
+
+def test_length_band_edges(spark):
+    from wardflow.operators.episodes import length_band
+
+    df = spark.createDataFrame([(-0.5,), (0.0,), (0.99,), (1.0,), (2.5,), (3.0,), (7.0,), (13.9,), (14.0,), (90.0,)], "length double")
+    got = [r.band for r in df.select(length_band("length").alias("band")).collect()]
+    assert got == ["<1", "<1", "<1", "1-3", "1-3", "3-7", "7-14", "7-14", "14+", "14+"]

@@ -158,3 +158,19 @@ def readmission_delay_histogram(labelled: DataFrame) -> DataFrame:
         (F.col("readmissions") / total.cast("double")).alias("share"),
         (running.cast("double") / total.cast("double")).alias("cumulative_share"),
     )
+
+
+# Stay-length bands in days, as (label, upper bound); the last band has no upper bound.
+LENGTH_BANDS = [("<1", 1), ("1-3", 3), ("3-7", 7), ("7-14", 14), ("14+", None)]
+
+
+def length_band(length="length") -> F.Column:
+    """Band of a stay length in days; lengths below one day (negative ones included) are '<1'."""
+    x = F.col(length) if isinstance(length, str) else length
+    expr = None
+    for label, upper in LENGTH_BANDS:
+        if upper is None:
+            return expr.otherwise(F.lit(label))
+        cond = x < F.lit(upper)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr

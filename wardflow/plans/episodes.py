@@ -317,3 +317,21 @@ SELECT days_to_next, readmissions, readmissions / sum(readmissions) OVER () AS s
        sum(readmissions) OVER (ORDER BY days_to_next) / sum(readmissions) OVER () AS cumulative_share
 FROM h
 """
+
+
+def readmission_rate_by_length_band(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays by stay-length band ('<1', '1-3', '3-7', '7-14',
+    '14+' days), to see whether short stays come back more often."""
+    df = ep.with_length(_surviving_labelled(spark, root))
+    return _rate_by(df.withColumn("length_band", ep.length_band("length")), "length_band")
+
+
+READMISSION_RATE_BY_LENGTH_BAND_SQL = f"""
+WITH {SQL_LABELS_CTE},
+b AS (SELECT readmitted_30, {sql_fraction_days('admittime', 'dischtime')} AS length
+      FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED')
+SELECT CASE WHEN length < 1 THEN '<1' WHEN length < 3 THEN '1-3' WHEN length < 7 THEN '3-7'
+            WHEN length < 14 THEN '7-14' ELSE '14+' END AS length_band,
+       count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
+FROM b GROUP BY 1
+"""
