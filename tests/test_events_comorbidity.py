@@ -21,6 +21,7 @@ CASES = [
     (cmj, "condition_prevalence", cmj.CONDITION_PREVALENCE_SQL, ["condition"]),
     (cmj, "readmission_rate_by_condition", cmj.READMISSION_RATE_BY_CONDITION_SQL, ["condition"]),
     (cmj, "readmission_rate_by_score_band", cmj.READMISSION_RATE_BY_SCORE_BAND_SQL, ["score_band"]),
+    (cmj, "readmission_rate_by_comorbidity_count", cmj.READMISSION_RATE_BY_COMORBIDITY_COUNT_SQL, ["condition_count"]),
     (cmj, "unmatched_diagnosis_codes", cmj.UNMATCHED_DIAGNOSIS_CODES_SQL, ["icd_version", "code"]),
 ]
 

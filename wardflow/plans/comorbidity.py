@@ -114,6 +114,26 @@ def readmission_rate_by_score_band(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def readmission_rate_by_comorbidity_count(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays by how many of the 31 conditions the stay carries
+    ('0' to '5', '6+'; 'none' for stays without coded diagnoses)."""
+    survivors = ep.exclude_deaths(ep.readmission_labels(stays(spark, root))).select("hadm_id", "readmitted_30")
+    profile = comorbidity_profile(spark, root)
+    count = sum((F.col(c) for c in cm.CONDITIONS[1:]), F.col(cm.CONDITIONS[0]))
+    counted = profile.select("hadm_id", count.alias("conditions"))
+    band = (
+        F.when(F.col("conditions").isNull(), F.lit("none"))
+        .when(F.col("conditions") >= 6, F.lit("6+"))
+        .otherwise(F.col("conditions").cast("string"))
+    )
+    joined = survivors.join(counted, "hadm_id", "left").withColumn("condition_count", band)
+    return (
+        joined.groupBy("condition_count")
+        .agg(F.count(F.lit(1)).alias("stays"), F.sum("readmitted_30").cast("bigint").alias("readmissions"))
+        .withColumn("rate", rate())
+    )
+
+
 def unmatched_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
     """Normalised diagnosis codes that match no comorbidity prefix of their version."""
     dx = read_table(spark, root, "diagnoses_icd", ["hadm_id", "icd_code", "icd_version"])
@@ -227,3 +247,19 @@ FROM d
 WHERE NOT EXISTS (SELECT 1 FROM comorbidity_codes c WHERE c.icd_version = d.icd_version AND starts_with(d.code, c.code_prefix))
 GROUP BY icd_version, code
 """
+
+_CONDITION_SUM = " + ".join(f"p.{c}" for c in cm.CONDITIONS)
+
+READMISSION_RATE_BY_COMORBIDITY_COUNT_SQL = f"""
+WITH {SQL_LABELS_CTE}, {SQL_COMORBIDITY_CTE},
+surv AS (SELECT hadm_id, readmitted_30 FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED'),
+b AS (
+  SELECT s.readmitted_30, CASE WHEN p.hadm_id IS NULL THEN 'none'
+                               WHEN {_CONDITION_SUM} >= 6 THEN '6+'
+                               ELSE CAST({_CONDITION_SUM} AS VARCHAR) END AS condition_count
+  FROM surv s LEFT JOIN profile p USING (hadm_id)
+)
+SELECT condition_count, count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions,
+       sum(readmitted_30) / count(*) AS rate
+FROM b GROUP BY condition_count
+"""
