@@ -14,6 +14,7 @@ CASES = [
     (evj, "top_abnormal_lab_items", evj.TOP_ABNORMAL_LAB_ITEMS_SQL, ["rank"]),
     (evj, "dedupe_labevents", evj.DEDUPE_LABEVENTS_SQL, ["labevent_id"]),
     (evj, "lab_turnaround_by_item", evj.LAB_TURNAROUND_BY_ITEM_SQL, ["itemid"]),
+    (evj, "abnormal_labs_last_day", evj.ABNORMAL_LABS_LAST_DAY_SQL, ["hadm_id"]),
     (cmj, "elixhauser_flags_icd9", cmj.ELIXHAUSER_FLAGS_ICD9_SQL, ["hadm_id"]),
     (cmj, "elixhauser_flags_icd10", cmj.ELIXHAUSER_FLAGS_ICD10_SQL, ["hadm_id"]),
     (cmj, "van_walraven_scores", cmj.VAN_WALRAVEN_SCORES_SQL, ["hadm_id", "icd_version"]),
@@ -78,3 +79,32 @@ def test_turnaround_by_item_small_rows(spark):
     assert (b.label, b.fluid, b.results, b.stored, b.median_hours, b.late, b.late_share) == (None, "Urine", 1, 0, None, 0, None)
     c = got[30]
     assert (c.label, c.results, c.stored, c.median_hours, c.late, c.late_share) == (None, 2, 2, 24.0, 1, 0.5)
+
+
+def test_abnormal_before_discharge_small_rows(spark):
+    import datetime as dt
+
+    from wardflow.operators.labs import abnormal_before_discharge
+
+    out = dt.datetime(2150, 3, 2, 12, 0)
+    stays = spark.createDataFrame(
+        [(1, 100, out), (2, 100, out), (3, 200, out)], "hadm_id long, subject_id long, dischtime timestamp"
+    )
+    day = dt.timedelta(hours=24)
+    labs = spark.createDataFrame(
+        [
+            (1, 1, out, "abnormal"),  # at discharge: counts
+            (2, 1, out - day, "abnormal"),  # exactly 24 hours before: counts
+            (2, 1, out - day, "abnormal"),  # re-delivered copy
+            (3, 1, out - day - dt.timedelta(seconds=1), "abnormal"),  # just outside
+            (4, 1, out + dt.timedelta(minutes=5), "abnormal"),  # after discharge
+            (5, 1, out, "ABNORMAL"),  # variant spelling does not count
+            (6, 1, out, None),
+            (7, 2, out - dt.timedelta(hours=2), "abnormal"),
+            (8, None, out, "abnormal"),  # outpatient draw
+            (9, 9, out, "abnormal"),  # stay not in the input
+        ],
+        "labevent_id long, hadm_id long, charttime timestamp, flag string",
+    )
+    got = {r.hadm_id: (r.subject_id, r.abnormal_labs_last_day) for r in abnormal_before_discharge(labs, stays).collect()}
+    assert got == {1: (100, 2), 2: (100, 1), 3: (200, 0)}

@@ -83,3 +83,30 @@ def turnaround_by_item(timed: DataFrame, items: DataFrame, late_hours: float = L
             F.try_divide(F.col("late").cast("double"), F.col("stored").cast("double")).alias("late_share"),
         )
     )
+
+
+def abnormal_before_discharge(
+    labs: DataFrame, stays: DataFrame, hours: int = 24, flag: str = ABNORMAL_FLAG
+) -> DataFrame:
+    """Per stay of ``stays``: abnormal lab results drawn in the ``hours`` before its discharge
+    (draw time within [discharge - hours, discharge]); 0 when there are none.
+
+    Only flagged in-stay rows are shuffled, copies of a result removed first; the count is
+    joined back to the stays on the same key, so the stay-keyed partitioning is reused.
+    """
+    flagged = (
+        labs.where((F.col("flag") == F.lit(flag)) & F.col("hadm_id").isNotNull())
+        .select("labevent_id", "hadm_id", "charttime")
+        .dropDuplicates(["labevent_id"])
+    )
+    ends = stays.select("hadm_id", "dischtime")
+    window_start = F.col("dischtime") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    late = (
+        flagged.join(ends, "hadm_id", "inner")
+        .where((F.col("charttime") >= window_start) & (F.col("charttime") <= F.col("dischtime")))
+        .groupBy("hadm_id")
+        .agg(F.count(F.lit(1)).alias("abnormal_labs_last_day"))
+    )
+    return stays.select("hadm_id", "subject_id").join(late, "hadm_id", "left").select(
+        "hadm_id", "subject_id", F.coalesce(F.col("abnormal_labs_last_day"), F.lit(0)).cast("bigint").alias("abnormal_labs_last_day")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import labs as lab_ops
+from wardflow.operators.episodes import exclude_deaths
 from wardflow.operators import utilization as util
 from wardflow.plans.common import output_path, stays, write_table
 from wardflow.sources.tables import read_table
@@ -185,3 +186,21 @@ SELECT c.itemid, d.label, d.fluid, c.results, c.stored, m.median_hours, c.late,
        CASE WHEN c.stored > 0 THEN c.late / c.stored END AS late_share
 FROM c LEFT JOIN m USING (itemid) LEFT JOIN d_labitems d USING (itemid)
 """
+
+
+def abnormal_labs_last_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per surviving stay: abnormal lab results drawn in the 24 hours before discharge, a
+    discharge-readiness measure (0 when none)."""
+    labs = read_table(spark, root, "labevents", ["labevent_id", "hadm_id", "charttime", "flag"])
+    return lab_ops.abnormal_before_discharge(labs, exclude_deaths(stays(spark, root)))
+
+
+ABNORMAL_LABS_LAST_DAY_SQL = """
+WITH s AS (SELECT hadm_id, subject_id, dischtime FROM admissions
+           WHERE discharge_location IS DISTINCT FROM 'DIED' AND subject_id IS NOT NULL AND hadm_id IS NOT NULL),
+l AS (SELECT DISTINCT labevent_id, hadm_id, charttime FROM labevents WHERE flag = 'abnormal' AND hadm_id IS NOT NULL)
+SELECT s.hadm_id, s.subject_id, count(l.labevent_id)::BIGINT AS abnormal_labs_last_day
+FROM s LEFT JOIN l ON l.hadm_id = s.hadm_id
+  AND l.charttime >= s.dischtime - INTERVAL 24 HOUR AND l.charttime <= s.dischtime
+GROUP BY s.hadm_id, s.subject_id
+"""
