@@ -15,6 +15,7 @@ CASES = [
     (evj, "dedupe_labevents", evj.DEDUPE_LABEVENTS_SQL, ["labevent_id"]),
     (evj, "lab_turnaround_by_item", evj.LAB_TURNAROUND_BY_ITEM_SQL, ["itemid"]),
     (evj, "abnormal_labs_last_day", evj.ABNORMAL_LABS_LAST_DAY_SQL, ["hadm_id"]),
+    (evj, "readmission_rate_by_last_day_labs", evj.READMISSION_RATE_BY_LAST_DAY_LABS_SQL, ["last_day_abnormal_labs"]),
     (cmj, "elixhauser_flags_icd9", cmj.ELIXHAUSER_FLAGS_ICD9_SQL, ["hadm_id"]),
     (cmj, "elixhauser_flags_icd10", cmj.ELIXHAUSER_FLAGS_ICD10_SQL, ["hadm_id"]),
     (cmj, "van_walraven_scores", cmj.VAN_WALRAVEN_SCORES_SQL, ["hadm_id", "icd_version"]),

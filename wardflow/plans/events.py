@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators import labs as lab_ops
-from wardflow.operators.episodes import exclude_deaths
+from wardflow.operators.episodes import exclude_deaths, readmission_labels
 from wardflow.operators import utilization as util
-from wardflow.plans.common import output_path, stays, write_table
+from wardflow.plans.common import SQL_LABELS_CTE, output_path, rate, stays, write_table
 from wardflow.sources.tables import read_table
 
 
@@ -204,3 +205,34 @@ FROM s LEFT JOIN l ON l.hadm_id = s.hadm_id
   AND l.charttime >= s.dischtime - INTERVAL 24 HOUR AND l.charttime <= s.dischtime
 GROUP BY s.hadm_id, s.subject_id
 """
+
+
+def readmission_rate_by_last_day_labs(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays by abnormal lab results in the 24 hours before
+    discharge ('0', '1-2', '3-5', '6+'), to test that measure of discharge readiness."""
+    survivors = exclude_deaths(readmission_labels(stays(spark, root)))
+    labs = read_table(spark, root, "labevents", ["labevent_id", "hadm_id", "charttime", "flag"])
+    # The counts need only each surviving stay's discharge time, not its label.
+    counts = lab_ops.abnormal_before_discharge(labs, exclude_deaths(stays(spark, root)))
+    n = F.col("abnormal_labs_last_day")
+    band = F.when(n == 0, F.lit("0")).when(n <= 2, F.lit("1-2")).when(n <= 5, F.lit("3-5")).otherwise(F.lit("6+"))
+    joined = survivors.select("hadm_id", "readmitted_30").join(counts.select("hadm_id", n), "hadm_id", "inner")
+    return (
+        joined.groupBy(band.alias("last_day_abnormal_labs"))
+        .agg(F.count(F.lit(1)).alias("stays"), F.sum("readmitted_30").cast("bigint").alias("readmissions"))
+        .withColumn("rate", rate())
+    )
+
+
+READMISSION_RATE_BY_LAST_DAY_LABS_SQL = f"""
+WITH {SQL_LABELS_CTE},
+s AS (SELECT hadm_id, dischtime, readmitted_30 FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED'),
+l AS (SELECT DISTINCT labevent_id, hadm_id, charttime FROM labevents WHERE flag = 'abnormal' AND hadm_id IS NOT NULL),
+c AS (SELECT s.hadm_id, any_value(s.readmitted_30) AS readmitted_30, count(l.labevent_id) AS n
+      FROM s LEFT JOIN l ON l.hadm_id = s.hadm_id
+        AND l.charttime >= s.dischtime - INTERVAL 24 HOUR AND l.charttime <= s.dischtime
+      GROUP BY s.hadm_id)
+SELECT CASE WHEN n = 0 THEN '0' WHEN n <= 2 THEN '1-2' WHEN n <= 5 THEN '3-5' ELSE '6+' END AS last_day_abnormal_labs,
+       count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
+FROM c GROUP BY 1
+"""
