@@ -16,6 +16,7 @@ CASES = [
     (evj, "lab_turnaround_by_item", evj.LAB_TURNAROUND_BY_ITEM_SQL, ["itemid"]),
     (evj, "abnormal_labs_last_day", evj.ABNORMAL_LABS_LAST_DAY_SQL, ["hadm_id"]),
     (evj, "readmission_rate_by_last_day_labs", evj.READMISSION_RATE_BY_LAST_DAY_LABS_SQL, ["last_day_abnormal_labs"]),
+    (evj, "medication_burden_by_readmission", evj.MEDICATION_BURDEN_BY_READMISSION_SQL, ["medication_orders"]),
     (cmj, "elixhauser_flags_icd9", cmj.ELIXHAUSER_FLAGS_ICD9_SQL, ["hadm_id"]),
     (cmj, "elixhauser_flags_icd10", cmj.ELIXHAUSER_FLAGS_ICD10_SQL, ["hadm_id"]),
     (cmj, "van_walraven_scores", cmj.VAN_WALRAVEN_SCORES_SQL, ["hadm_id", "icd_version"]),

@@ -236,3 +236,40 @@ SELECT CASE WHEN n = 0 THEN '0' WHEN n <= 2 THEN '1-2' WHEN n <= 5 THEN '3-5' EL
        count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
 FROM c GROUP BY 1
 """
+
+
+# Medication-order bands of a stay, as (label, upper bound inclusive); the last has none.
+MEDICATION_BANDS = [("0", 0), ("1-9", 9), ("10-29", 29), ("30-59", 59), ("60+", None)]
+
+
+def medication_burden_by_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rate of surviving stays by the stay's medication orders (counted as
+    ``medication_counts`` does; no orders is '0'), to see whether heavy medication use
+    predicts return. Orders are summed per stay before the key join to the stays."""
+    survivors = exclude_deaths(readmission_labels(stays(spark, root))).select("hadm_id", "readmitted_30")
+    counts = util.medication_counts(_prescriptions(spark, root))
+    n = F.coalesce(F.col("num_medications"), F.lit(0))
+    band = None
+    for label, upper in MEDICATION_BANDS:
+        if upper is None:
+            band = band.otherwise(F.lit(label))
+        else:
+            band = F.when(n <= upper, F.lit(label)) if band is None else band.when(n <= upper, F.lit(label))
+    joined = survivors.join(counts, "hadm_id", "left")
+    return (
+        joined.groupBy(band.alias("medication_orders"))
+        .agg(F.count(F.lit(1)).alias("stays"), F.sum("readmitted_30").cast("bigint").alias("readmissions"))
+        .withColumn("rate", rate())
+    )
+
+
+MEDICATION_BURDEN_BY_READMISSION_SQL = f"""
+WITH {SQL_LABELS_CTE},
+s AS (SELECT hadm_id, readmitted_30 FROM labels WHERE discharge_location IS DISTINCT FROM 'DIED'),
+m AS (SELECT hadm_id, count(poe_id) AS n FROM prescriptions WHERE hadm_id IS NOT NULL GROUP BY hadm_id),
+b AS (SELECT s.readmitted_30, coalesce(m.n, 0) AS n FROM s LEFT JOIN m USING (hadm_id))
+SELECT CASE WHEN n <= 0 THEN '0' WHEN n <= 9 THEN '1-9' WHEN n <= 29 THEN '10-29'
+            WHEN n <= 59 THEN '30-59' ELSE '60+' END AS medication_orders,
+       count(*)::BIGINT AS stays, sum(readmitted_30)::BIGINT AS readmissions, sum(readmitted_30) / count(*) AS rate
+FROM b GROUP BY 1
+"""
