@@ -12,7 +12,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.hot_keys import spread_join
 from wardflow.plans.common import write_table
 from wardflow.session import run_dir
 
@@ -38,8 +37,11 @@ def write_archives(pages: DataFrame, path: str, records_per_archive: int = 10_00
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("size", F.octet_length("html"))
-    stored = pages.where(F.col("size") >= SMALLEST_SHARED).groupBy("digest").agg(F.min("page_id").alias("stored_id"))
-    pages = spread_join(pages, stored, "digest", spread_by="page_id")
+    stored = pages.where(F.col("size") >= SMALLEST_SHARED).groupBy("digest").agg(F.min("page_id").alias("stored_id"), F.count("*").alias("copies"))
+    # Once written, the list of repeated payloads has a known size: if it is short, Spark
+    # broadcasts it and the pages themselves are not shuffled.
+    stored = write_table(stored.where("copies > 1").drop("copies"), run_dir(pages.sparkSession, "repeated-payloads"))
+    pages = pages.join(stored, "digest", "left")
 
     revisit = F.col("page_id") != F.col("stored_id")  # null when either is
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
