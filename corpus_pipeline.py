@@ -11,20 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import contamination, language, packing, personal, simhash
+from wardflow.llm.columns import free_name
 from wardflow.plans.common import write_table
 from wardflow.session import run_dir
 
-_KEY = "__document"
 
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Add a key that is the doc_id, or for rows without one a large number made from the row."""
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a key, and tell its name: the doc_id, or for rows without one a large number made from the row."""
     made: Column = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn(_KEY, F.coalesce(F.col("doc_id").cast("long"), made))
+    key = free_name(docs)
+    return docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), made)), key
 
 
-def _as_input(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col(_KEY).alias("doc_id"), "text")
+def _as_input(keyed: DataFrame, key: str) -> DataFrame:
+    return keyed.select(F.col(key).alias("doc_id"), "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,17 +40,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(_as_input(keyed))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(_KEY)).distinct()
-    return keyed.join(first, _KEY, "left_semi").dropDuplicates([_KEY]).select(*docs.columns)
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicates(_as_input(keyed, key))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a question of the benchmark, re-parameterised ones included."""
-    keyed = _keyed(docs)
-    leaks = contamination.find_contamination(_as_input(keyed), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias(_KEY)).distinct(), _KEY, "left_anti").select(*docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = contamination.find_contamination(_as_input(keyed, key), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

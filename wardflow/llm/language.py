@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.columns import free_name
+
 ORDER = 4
 SAMPLE_CHARACTERS = 2_000_000  # per language, about; the models are fitted on this much text
 CHECKED = 8  # one sampled text in so many calibrates scores and rejection instead
@@ -208,8 +210,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
-    found = docs.drop("lang_pred", "score", "rejected").withColumn("__found", identify(F.col("text").cast("string")))
-    return found.select("*", "__found.*").drop("__found")
+    docs = docs.drop("lang_pred", "score", "rejected")
+    found = free_name(docs)
+    return docs.withColumn(found, identify(F.col("text").cast("string"))).select("*", f"{found}.*").drop(found)
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
