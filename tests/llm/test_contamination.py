@@ -9,11 +9,11 @@ MIXED = "A farmer in the north sells 15 kg of apples to John for 45 dollars and
 def test_exact_and_reparameterised_questions(spark):
     benchmark = spark.createDataFrame([(1, QUESTION), (2, None), (3, "too short"), (4, prose(40, 1)), (4, prose(40, 1))], "item_id long, text string")
     rows = [(10, f"{prose(50, 2)}. {QUESTION} {prose(50, 3)}"), (11, f"{prose(50, 4)}. {OTHER} {prose(9, 5)}"), (12, prose(300, 6)), (13, None), (14, ""), (None, QUESTION)]
-    rows += [(15, prose(40, 1)), (15, prose(40, 1)), (16, f"{prose(20_000, 8)}. {QUESTION}"), (17, MIXED)]
+    rows += [(15, prose(40, 1)), (15, prose(40, 1)), (16, f"{prose(20_000, 8)}. {QUESTION}"), (17, MIXED), (18, f"{prose(50, 9)}. {QUESTION} {prose(9, 5)}".upper())]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, item_id int")
     found = {(r.doc_id, r.item_id): r.verbatim for r in find_contamination(docs, benchmark).collect()}
     assert found.pop((17, 1), False) is False  # one value that stands for two others
-    assert found == {(10, 1): True, (11, 1): False, (15, 4): True, (16, 1): True}
+    assert found == {(10, 1): True, (11, 1): False, (15, 4): True, (16, 1): True, (18, 1): True}
 
 
 def test_empty_tables(spark):

@@ -38,7 +38,7 @@ class _Words(dict):
         found = []
         for word in TOKEN.findall(chunk):
             low = word.lower()
-            flags = NUMBER if word[0].isdigit() else UNIT * (low in UNITS) + CAPITAL * (word[0] != low[0])
+            flags = NUMBER if word[0].isdigit() else UNIT * (low in UNITS) + CAPITAL * (word[0] != low[0] and word[1:] == low[1:])
             found.append(xxhash.xxh64_intdigest(low.encode("utf-8", "surrogatepass")) & ~15 | flags)
         if found and re.search(r"[.!?:\n][^\w]*$", chunk):
             found[-1] |= CLOSING
@@ -55,7 +55,8 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Template tokens of a text, and the value in each slot (0 for a plain word).
 
     Numbers, units after a number, and capitalised words inside a sentence become typed
-    placeholders; a run of names is one placeholder.
+    placeholders; a run of names is one placeholder. Words all in capitals are plain words, so
+    a text that shouts keeps its template.
     """
     raw = np.frombuffer(b"".join(map(WORDS.__getitem__, (text or "").replace("\n", "\n ").split(" "))), dtype=np.uint64)
     before = np.concatenate([[np.uint64(CLOSING)], raw[:-1]]) if len(raw) else raw

@@ -17,6 +17,7 @@ ORDER = 4
 SAMPLE_CHARACTERS = 2_000_000  # per language, about; the models are fitted on this much text
 CHECKED = 8  # one sampled text in so many calibrates scores and rejection instead
 STRICTNESS = 6.0  # spreads above its language's usual entropy at which a text is rejected
+LEAST_SPREAD = 0.15  # so that texts in two known languages stay within bounds
 UNKNOWN = "und"
 SPACE = 32
 WEIGHTS = np.random.default_rng(5).integers(0, 1 << 63, ORDER + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -152,7 +153,7 @@ class LanguageModel:
         self.sharpness = min(losses, key=losses.get)
         usual = pd.Series(own).groupby(right).median()
         self.usual = usual.reindex(range(len(self.languages)), fill_value=usual.max()).to_numpy()
-        self.spread = max(0.05, 1.5 * float(np.median(np.abs(own - self.usual[right]))))
+        self.spread = max(LEAST_SPREAD, 1.5 * float(np.median(np.abs(own - self.usual[right]))))
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
