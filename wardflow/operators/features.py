@@ -1,13 +1,15 @@
 """Model inputs from the cohort: imputation, category indicators, splits, scaling, weights.
 
 The category vocabulary is the one piece of the data that must reach the driver: it
-defines the width of the model input. It is collected once, with a hard size check, and
-turned into column expressions, so every row-level step stays inside Spark.
+defines the width of the model input. It is collected once and put into the plan as a
+constant, so every row-level step stays inside Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,6 @@ SPECIAL_FILLS = {
     "prev_num_abnormal_labs": 0.0,
 }
 LABEL = "readmitted_30"
-MAX_VOCABULARY = 10000
 SPLIT_SEED = 22
 TEST_FRACTION = 0.2
 
@@ -64,56 +65,60 @@ def category_vocabulary(cohort: DataFrame, columns: Sequence[str] = CATEGORICAL)
     return distinct.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def collect_vocabulary(
-    cohort: DataFrame, columns: Sequence[str] = CATEGORICAL, limit: int = MAX_VOCABULARY
-) -> list[tuple[str, str]]:
-    """The vocabulary as ``[(column, value), ...]`` in indicator order; fails above ``limit`` values."""
-    vocab = category_vocabulary(cohort, columns)
-    rows = vocab.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"category vocabulary has more than {limit} values; refusing to one-hot encode it")
+def collect_vocabulary(cohort: DataFrame, columns: Sequence[str] = CATEGORICAL) -> list[tuple[str, str]]:
+    """The vocabulary as ``[(column, value), ...]`` in indicator order.
+
+    It is as wide as the model input, one entry per indicator, and does not grow with the stays.
+    """
     order = {c: i for i, c in enumerate(columns)}
-    rows.sort(key=lambda r: (order[r.column_name], r.position))
-    return [(r.column_name, r.value) for r in rows]
+    rows = category_vocabulary(cohort, columns).collect()
+    return [(r.column_name, r.value) for r in sorted(rows, key=lambda r: (order[r.column_name], r.position))]
 
 
 def indicator_name(column: str, value: str) -> str:
     return f"{column}_{value}"
 
 
-def indicator_exprs(vocab: Sequence[tuple[str, str]]) -> list[tuple[str, Column]]:
-    """(feature name, 0/1 double expression) per vocabulary entry; NULL gives 0."""
-    return [
-        (indicator_name(c, v), F.col(c).eqNullSafe(F.lit(v)).cast("double")) for c, v in vocab
-    ]
-
+def per_value(vocab: Sequence[tuple], fields: str, make: Callable[[Column, Column], Column]) -> Column:
+    """``make(the row's category, entry)`` for each vocabulary entry, as one array.
 
-def feature_exprs(vocab: Sequence[tuple[str, str]]) -> list[tuple[str, Column]]:
-    """All model features of the filled table: 39 numeric inputs, then the indicators."""
-    return [(c, F.col(c)) for c in NUMERIC] + indicator_exprs(vocab)
+    Entries are (column, *fields) and reach the plan as one constant per column, so that the
+    plan stays small however many values a column has.
+    """
+    names = [f.split(":")[0] for f in fields.split(",")]
+    parts = []
+    for column in dict.fromkeys(entry[0] for entry in vocab):
+        entries = json.dumps([dict(zip(names, entry[1:])) for entry in vocab if entry[0] == column])
+        known = F.from_json(F.lit(entries), f"array<struct<{fields}>>")
+        parts.append(F.transform(known, partial(make, F.col(column))))
+    return F.concat(*parts) if parts else F.array()
+
+
+def _indicator_rows(vocab: Sequence[tuple[str, str]]) -> Column:
+    """(feature, value) for each vocabulary entry: 1.0 where the row has the value, else 0.0."""
+    return per_value(
+        [(c, indicator_name(c, v), v) for c, v in vocab], "feature:string,known:string",
+        lambda has, entry: F.struct(entry["feature"].alias("feature"), has.eqNullSafe(entry["known"]).cast("double").alias("value")),
+    )
 
 
-def to_long(df: DataFrame, named: Sequence[tuple[str, Column]], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and named expression: ``feature``, ``value``."""
-    arr = F.array(*[F.struct(F.lit(n).alias("feature"), e.alias("value")) for n, e in named])
-    return df.select(*keep, F.explode(arr).alias("__fv")).select(*keep, "__fv.feature", "__fv.value")
+def _to_long(df: DataFrame, features: Column, keep: Sequence[str]) -> DataFrame:
+    return df.select(*keep, F.explode(features).alias("__fv")).select(*keep, "__fv.feature", "__fv.value")
 
 
 def one_hot_long(cohort: DataFrame, vocab: Sequence[tuple[str, str]]) -> DataFrame:
-    return to_long(cohort, indicator_exprs(vocab), ["hadm_id"])
+    """``hadm_id, feature, value``: every indicator of every stay."""
+    if not vocab:
+        return cohort.select("hadm_id", F.lit("").alias("feature"), F.lit(0.0).alias("value")).limit(0)
+    return _to_long(cohort, _indicator_rows(vocab), ["hadm_id"])
 
 
 def feature_matrix_long(filled: DataFrame, vocab: Sequence[tuple[str, str]]) -> DataFrame:
-    long = to_long(filled, feature_exprs(vocab), ["hadm_id", "label"])
-    return long.select("hadm_id", "feature", "value", "label")
-
-
-def wide_features(filled: DataFrame, vocab: Sequence[tuple[str, str]]) -> tuple[DataFrame, list[str]]:
-    """The filled table with one double column per feature (safe column names) and their names."""
-    named = feature_exprs(vocab)
-    safe = [f"f{i:04d}" for i in range(len(named))]
-    df = filled.select("hadm_id", "label", *[e.alias(s) for (_, e), s in zip(named, safe)])
-    return df, [n for n, _ in named]
+    """Every model feature of every stay: 39 numeric inputs, then the indicators."""
+    features = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in NUMERIC])
+    if vocab:
+        features = F.concat(features, _indicator_rows(vocab))
+    return _to_long(filled, features, ["hadm_id", "label"]).select("hadm_id", "feature", "value", "label")
 
 
 def split_hash(key: str, seed: int) -> Column:
@@ -182,12 +187,6 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> list[tuple[float, float
     return out
 
 
-def apply_scaler(df: DataFrame, cols: Sequence[str], stats: Sequence[tuple[float, float]]) -> DataFrame:
-    keep = [c for c in df.columns if c not in set(cols)]
-    scaled = [((F.col(c) - F.lit(m)) / F.lit(s)).alias(c) for c, (m, s) in zip(cols, stats)]
-    return df.select(*keep, *scaled)
-
-
 def balanced_class_weights(train: DataFrame, label: str = "label") -> DataFrame:
     """Per label value: rows and weight n / (2 * rows)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))

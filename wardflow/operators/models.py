@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -18,8 +19,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators import features as fx
@@ -57,20 +58,20 @@ def prepare_model_data(
     When ``out`` is given the prepared rows are written there and read back, so every model
     trained afterwards starts from the same files.
     """
-    wide, names = fx.wide_features(fx.fill_missing(cohort), vocab)
-    cols = [c for c in wide.columns if c not in ("hadm_id", "label")]
-    rows = wide.join(split.select("hadm_id", "split"), "hadm_id")
-    counts = {r["label"]: r["count"] for r in rows.where(F.col("split") == "train").groupBy("label").count().collect()}
+    rows = fx.fill_missing(cohort).join(split.select("hadm_id", "split"), "hadm_id")
+    train = rows.where(F.col("split") == "train")
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     neg, pos = int(counts.get(0, 0)), int(counts.get(1, 0))
     n = neg + pos
-    stats = fx.fit_scaler(rows.where(F.col("split") == "train"), cols)
-    scaled = fx.apply_scaler(rows, cols, stats)
+    numbers = [(F.col(c) - F.lit(mean)) / F.lit(spread) for c, (mean, spread) in zip(fx.NUMERIC, fx.fit_scaler(train, fx.NUMERIC))]
+    features = F.array(*numbers)
+    if vocab:
+        features = F.concat(features, _scaled_indicators(train, vocab, n))
     weight = F.when(F.col("label") == 1, F.lit(n / (2.0 * pos) if pos else 0.0)).otherwise(
         F.lit(n / (2.0 * neg) if neg else 0.0)
     )
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select(
-        "hadm_id", F.col("label").cast("int").alias("label"), "split", "features", weight.alias("weight")
-    )
+    assembled = rows.select("hadm_id", "label", "split", array_to_vector(features).alias("features"), weight.alias("weight"))
+    names = [*fx.NUMERIC, *(fx.indicator_name(c, v) for c, v in vocab)]
     if out:
         # About half a million rows per file: iterative fits launch one task per file per
         # iteration, so small tables stay in few tasks and large ones still spread out.
@@ -83,6 +84,22 @@ def prepare_model_data(
     return ModelData(train, test, names, neg, pos)
 
 
+def _scaled_indicators(train: DataFrame, vocab: list[tuple[str, str]], n: int) -> Column:
+    """Standardised indicators. An indicator's mean is its value's share of the training rows."""
+    columns = list(dict.fromkeys(c for c, _ in vocab))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    seen = {(r["column"], r["value"]): r["count"] for r in train.select(values.alias("v")).select("v.*").groupBy("column", "value").count().collect()}
+    entries = []
+    for column, value in vocab:
+        mean = seen.get((column, value), 0) / max(n, 1)
+        spread = (mean * (1 - mean)) ** 0.5 or 1.0
+        entries.append((column, value, (1 - mean) / spread, -mean / spread))
+    return fx.per_value(
+        entries, "known:string,present:double,absent:double",
+        lambda has, entry: F.when(has.eqNullSafe(entry["known"]), entry["present"]).otherwise(entry["absent"]),
+    )
+
+
 def _with_label_double(df: DataFrame) -> DataFrame:
     return df.withColumn("label_d", F.col("label").cast("double"))
 
@@ -96,6 +113,24 @@ def probability_predictions(model, test: DataFrame) -> DataFrame:
     )
 
 
+def train_and_score(data: ModelData, estimator: Estimator) -> DataFrame:
+    """Fit any MLlib classifier on the training rows and score the test rows.
+
+    The estimator reads the columns ``features``, ``label`` and, if it is told to, ``weight``.
+    ``score`` is the positive class's probability, or the margin of a model without one.
+    """
+    model = estimator.fit(data.train)
+    if model.hasParam("probabilityCol"):
+        return probability_predictions(model, data.test)
+    return margin_predictions(model, data.test)
+
+
+def margin_predictions(model, test: DataFrame) -> DataFrame:
+    """``score`` = signed margin; ``prediction`` = 1 only when it is positive."""
+    margin = vector_to_array("rawPrediction")[1]
+    return model.transform(test).select("hadm_id", "label", (margin > 0).cast("int").alias("prediction"), margin.alias("score"))
+
+
 def logistic_regression(data: ModelData, C: float = 1.0, max_iter: int = 3000) -> DataFrame:
     """Class-balanced L2 logistic regression; intercept not penalised."""
     lr = LogisticRegression(
@@ -107,11 +142,16 @@ def logistic_regression(data: ModelData, C: float = 1.0, max_iter: int = 3000) -
     return probability_predictions(model, data.test)
 
 
-def decision_tree(data: ModelData, max_depth: int = 10, seed: int = 42, max_bins: int = 128) -> DataFrame:
-    """Class-balanced Gini tree; score is the weighted positive share of the leaf."""
+def decision_tree(
+    data: ModelData, max_depth: int = 10, seed: int = 42, max_bins: int = 128, leaf_share: float = 0.01
+) -> DataFrame:
+    """Class-balanced Gini tree; score is the weighted positive share of the leaf.
+
+    A leaf holds at least ``leaf_share`` of the training rows: smaller ones follow chance.
+    """
     dt = DecisionTreeClassifier(
         featuresCol="features", labelCol="label_d", weightCol="weight", maxDepth=max_depth,
-        impurity="gini", seed=seed, maxBins=max_bins,
+        impurity="gini", seed=seed, maxBins=max_bins, minInstancesPerNode=max(1, int(leaf_share * data.n_train)),
     )
     return probability_predictions(dt.fit(_with_label_double(data.train)), data.test)
 
@@ -139,11 +179,7 @@ def _svm(train: DataFrame, n: int, C: float, max_iter: int):
 def linear_svm(data: ModelData, C: float = 0.1, max_iter: int = 3000) -> DataFrame:
     """Class-balanced linear SVM (hinge loss); ``score`` is the signed margin."""
     model = _svm(data.train, data.n_train, C, max_iter)
-    out = model.transform(data.test)
-    margin = vector_to_array("rawPrediction")[1]
-    return out.select("hadm_id", "label", margin.alias("score")).select(
-        "hadm_id", "label", (F.col("score") > 0).cast("int").alias("prediction"), "score"
-    )
+    return margin_predictions(model, data.test)
 
 
 def stratified_folds(df: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:

@@ -76,8 +76,15 @@ def previous_utilization(stay_counts: DataFrame) -> DataFrame:
 
 
 def attach_previous_counts(with_prev: DataFrame, stay_counts: DataFrame) -> DataFrame:
-    """Join the counts of ``prev_hadm_id`` (from :func:`stay_event_counts`) as ``prev_num_*``."""
+    """Join the counts of ``prev_hadm_id`` (from :func:`stay_event_counts`) as ``prev_num_*``.
+
+    First stays have no previous one and would all meet in one task as NULL keys. They join
+    by their own id instead, marked so that they match nothing.
+    """
     prev = stay_counts.select(
-        F.col("hadm_id").alias("prev_hadm_id"), *[F.col(c).alias(f"prev_{c}") for c in COUNT_COLUMNS]
+        F.col("hadm_id").alias("__key"), F.lit(False).alias("__first"), *[F.col(c).alias(f"prev_{c}") for c in COUNT_COLUMNS]
+    )
+    keyed = with_prev.select(
+        "hadm_id", F.coalesce("prev_hadm_id", "hadm_id").alias("__key"), F.col("prev_hadm_id").isNull().alias("__first")
     )
-    return with_prev.join(prev, "prev_hadm_id", "left").select("hadm_id", *[f"prev_{c}" for c in COUNT_COLUMNS])
+    return keyed.join(prev, ["__key", "__first"], "left").select("hadm_id", *[f"prev_{c}" for c in COUNT_COLUMNS])

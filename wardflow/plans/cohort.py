@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import cohort as co
 from wardflow.operators.episodes import exclude_deaths, readmission_labels
-from wardflow.plans.common import SQL_LABELS_CTE, output_path, path_exists, rate, stays, write_table
+from wardflow.plans.common import SQL_LABELS_CTE, output_path, rate, stays, write_table
 from wardflow.plans.comorbidity import SQL_COMORBIDITY_CTE
 from wardflow.plans.common import SQL_STAY_FEATURES_CTE
 from wardflow.plans.events import SQL_STAY_EVENT_COUNTS_CTE
 from wardflow.sources.staging import STUDY_TABLES, stage_all, stage_table, study_table
-from wardflow.sources.tables import read_table
+from wardflow.sources.tables import input_state, path_exists, read_table
 
 
 def load_admissions(spark: SparkSession, root: str) -> DataFrame:
@@ -92,18 +92,22 @@ def cohort_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def build_cohort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stage the six inputs, build the cohort, write it (replacing an earlier run), read it back."""
-    tables = stage_all(spark, root)
-    cohort = cohort_from_tables(spark, root, tables)
-    return write_table(cohort, out or output_path(spark, root, "cohort"))
+    out = out or _cohort_path(spark, root)
+    return write_table(cohort_from_tables(spark, root, stage_all(spark, root)), out)
+
+
+def _cohort_path(spark: SparkSession, root: str) -> str:
+    """Where the cohort of ``root``'s present files is kept; other files have another place."""
+    return output_path(spark, root, f"cohort-{input_state(spark, root, [*STUDY_TABLES, 'comorbidity_codes'])}")
 
 
 def cohort_table(spark: SparkSession, root: str) -> DataFrame:
-    """The written cohort of ``root`` for this library version, built first when absent.
+    """The written cohort of ``root``'s present files, built first when absent.
 
     Jobs downstream of the cohort (features, splits, metrics, models) start from this table
     instead of re-deriving the cohort from the raw inputs in every action.
     """
-    path = output_path(spark, root, "cohort")
+    path = _cohort_path(spark, root)
     if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return build_cohort(spark, root)

@@ -95,13 +95,6 @@ def output_path(spark: SparkSession, root: str, name: str, base: str | None = No
     return shared_dir(spark, "tables", tag, code_version(), name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing an earlier run) and read it back.
 

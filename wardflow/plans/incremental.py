@@ -3,85 +3,89 @@
 Store layout under ``store``:
 
 - ``inputs/<table>/batch=<id>/``  every load, written once per batch id (rerun = overwrite)
-- ``cohort/bucket=<b>/``          the cohort, partitioned by a hash bucket of ``subject_id``
+- ``cohort/merge=<n>/``           the cohort rows of the patients that merge n touched
+- ``touched/merge=<n>/``          those patients, with or without cohort rows
 
 A batch touches a patient when it brings the patient's stays, demographics, or events of
 the patient's stays. Only touched patients are recomputed -- from all of their inputs,
-old and new, with the same operators as the full build -- and only the buckets holding them
-are rewritten (dynamic partition overwrite); rows of other buckets are left as they are.
-A stay that now ends in death simply does not come back. Rerunning a batch reproduces
-the same inputs and the same buckets, so it changes nothing.
+old and new, with the same operators as the full build. A patient's current rows are those
+of the last merge that touched them: nothing is rewritten, untouched patients keep their
+files, and a patient whose last stay now ends in death has no rows left. A stay or patient
+that is sent again replaces the earlier version. Merging a batch again gives the same rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.cohort import COHORT_COLUMNS, build_cohort
-from wardflow.plans.common import path_exists
 from wardflow.sources.staging import STUDY_TABLES
+from wardflow.sources.tables import path_exists
 
 EVENT_TABLES = ["diagnoses_icd", "procedures_icd", "prescriptions", "labevents"]
-BUCKETS = 64
+VERSIONED = {"admissions": "hadm_id", "patients": "subject_id"}
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("subject_id")), F.lit(buckets)).cast("int")
+def _last_number(spark: SparkSession, path: str, column: str) -> int:
+    return (spark.read.parquet(path).agg(F.max(column)).first()[0] or 0) if path_exists(spark, path) else 0
+
+
+def _load_number(spark: SparkSession, store: str, batch_id: str) -> int:
+    """Place of a batch in the order of loads; a batch that is sent again keeps its place."""
+    own = f"{store}/loads/batch={batch_id}"
+    number = _last_number(spark, own, "load")
+    if not number:
+        number = _last_number(spark, f"{store}/loads", "load") + 1
+        spark.range(number, number + 1).toDF("load").write.mode("overwrite").parquet(own)
+    return number
 
 
 def read_inputs(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/inputs/{name}").drop("batch")
+    """All loads of a table; of stays and patients only the rows of the last load that has them."""
+    rows = spark.read.parquet(f"{store}/inputs/{name}").drop("batch")
+    if name in VERSIONED:
+        last = F.max("__load").over(Window.partitionBy(VERSIONED[name]))
+        rows = rows.withColumn("__last", last).where("__load = __last").drop("__last")
+    return rows.drop("__load")
 
 
 def current_cohort(spark: SparkSession, store: str) -> DataFrame:
     """The merged cohort as it stands."""
-    return spark.read.parquet(f"{store}/cohort").select(*COHORT_COLUMNS)
+    last = spark.read.parquet(f"{store}/touched").groupBy("subject_id").agg(F.max("merge").alias("merge"))
+    return spark.read.parquet(f"{store}/cohort").join(last, ["subject_id", "merge"]).select(*COHORT_COLUMNS)
 
 
 def merge_batch(
-    spark: SparkSession, store: str, batch: dict[str, DataFrame], codes: DataFrame, batch_id: str,
-    buckets: int = BUCKETS,
+    spark: SparkSession, store: str, batch: dict[str, DataFrame], codes: DataFrame, batch_id: str
 ) -> DataFrame:
     """Add ``batch`` (the six study inputs, any may be empty) and refresh the touched patients."""
+    load = F.lit(_load_number(spark, store, batch_id))
     for name in STUDY_TABLES:
-        batch[name].write.mode("overwrite").parquet(f"{store}/inputs/{name}/batch={batch_id}")
-    stays = read_inputs(spark, store, "admissions")
-    stay_owner = stays.select("hadm_id", "subject_id")
-    touched_parts = [batch["admissions"].select("subject_id"), batch["patients"].select("subject_id")]
-    for name in EVENT_TABLES:
-        ev = batch[name].select("hadm_id").where(F.col("hadm_id").isNotNull())
-        touched_parts.append(ev.join(stay_owner, "hadm_id").select("subject_id"))
+        batch[name].withColumn("__load", load).write.mode("overwrite").parquet(f"{store}/inputs/{name}/batch={batch_id}")
+    arrived = {name: spark.read.parquet(f"{store}/inputs/{name}/batch={batch_id}") for name in STUDY_TABLES}
+    stay_owner = spark.read.parquet(f"{store}/inputs/admissions").select("hadm_id", "subject_id")
+    touched_parts = [arrived["patients"].select("subject_id")]
+    for name in ["admissions", *EVENT_TABLES]:
+        touched_parts.append(stay_owner.join(arrived[name].select("hadm_id"), "hadm_id", "left_semi").select("subject_id"))
     touched = reduce(DataFrame.unionByName, touched_parts).where(F.col("subject_id").isNotNull()).distinct()
-    touched = touched.withColumn("bucket", _bucket(buckets))
-
-    their_stays = stays.join(touched.select("subject_id"), "subject_id", "left_semi")
-    their_hadm = their_stays.select("hadm_id")
-    inputs = {
-        "admissions": their_stays,
-        "patients": read_inputs(spark, store, "patients").join(touched.select("subject_id"), "subject_id", "left_semi"),
-    }
+    merge = _last_number(spark, f"{store}/touched", "merge") + 1
+    pending = f"{store}/pending/merge={merge}"
+    touched.write.mode("overwrite").parquet(pending)
+    touched = spark.read.parquet(pending)
+
+    inputs = {name: read_inputs(spark, store, name) for name in STUDY_TABLES}
+    for name in VERSIONED:
+        inputs[name] = inputs[name].join(touched, "subject_id", "left_semi")
     for name in EVENT_TABLES:
-        inputs[name] = read_inputs(spark, store, name).join(their_hadm, "hadm_id", "left_semi")
+        inputs[name] = inputs[name].join(inputs["admissions"].select("hadm_id"), "hadm_id", "left_semi")
     rebuilt = build_cohort(
         inputs["admissions"], inputs["patients"], inputs["diagnoses_icd"], codes,
         inputs["procedures_icd"], inputs["prescriptions"], inputs["labevents"],
-    ).withColumn("bucket", _bucket(buckets))
-
-    cohort_dir = f"{store}/cohort"
-    parts = [rebuilt]
-    if path_exists(spark, cohort_dir):
-        old = spark.read.parquet(cohort_dir)
-        kept = old.join(touched.select("bucket").distinct(), "bucket", "left_semi").join(
-            touched.select("subject_id"), "subject_id", "left_anti"
-        )
-        parts.append(kept.select(*rebuilt.columns))
-    # Materialise the new content of the touched buckets first: the cohort folder cannot be
-    # read and overwritten by the same job.
-    pending = f"{store}/pending/batch={batch_id}"
-    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(pending)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.read.parquet(pending).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(cohort_dir)
+    )
+    # The list of touched patients comes last: until it is there, the new rows do not count.
+    rebuilt.write.mode("overwrite").parquet(f"{store}/cohort/merge={merge}")
+    touched.write.mode("overwrite").parquet(f"{store}/touched/merge={merge}")
     return current_cohort(spark, store)

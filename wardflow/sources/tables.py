@@ -9,7 +9,7 @@ position, so extra or reordered source columns do not matter. CSV is read as tex
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,16 +86,28 @@ STUDY_COLUMNS: dict[str, tuple[list[str], list[str]]] = {
 NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"]
 
 
-def _locate(root: str, name: str) -> tuple[str, str]:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
+def _locate(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     base = root.rstrip("/")
-    local = not ("://" in base) or base.startswith("file:")
     for ext, fmt in ((".parquet", "parquet"), (".csv.gz", "csv"), (".csv", "csv")):
-        path = f"{base}/{name}{ext}"
-        if not local or os.path.exists(path.replace("file:", "", 1)):
+        if path_exists(spark, path := f"{base}/{name}{ext}"):
             return path, fmt
     return f"{base}/{name}.parquet", "parquet"
 
 
+def input_state(spark: SparkSession, root: str, names: Iterable[str]) -> str:
+    """Fingerprint of the files of some tables: it changes with any path, size or modification time."""
+    paths = [_locate(spark, root, name)[0] for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{(row[1] or 0) & (2**64 - 1):016x}"
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -106,7 +118,7 @@ def read_table(
 ) -> DataFrame:
     """Read table ``name`` under ``root``, selecting ``columns`` by name with declared types."""
     schema = schema or HOSP_SCHEMAS.get(name)
-    path, fmt = _locate(root, name)
+    path, fmt = _locate(spark, root, name)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
