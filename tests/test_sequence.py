@@ -65,10 +65,22 @@ def test_exact_quantiles_nearest_rank(spark):
     g = rng.integers(0, 4, 20000)
     v = np.round(rng.exponential(3.0, 20000), 1)  # many ties
     df = spark.createDataFrame(pd.DataFrame({"g": g, "v": v}))
-    got = exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p01": 0.01}, accuracy=200).toPandas().set_index("g")
+    got = exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9, "p01": 0.01}, buckets=20).toPandas().set_index("g")
     for key in range(4):
         s = np.sort(v[g == key])
         n = len(s)
         for name, q in (("p50", 0.5), ("p90", 0.9), ("p01", 0.01)):
             assert got.loc[key, name] == s[int(np.ceil(q * n)) - 1]
         assert got.loc[key, "stays"] == n
+
+
+def test_exact_quantiles_of_one_dominant_value_and_unknown_values(spark):
+    df = spark.range(9000).select(
+        F.when(F.col("id") % 9 == 0, "rare").otherwise("common").alias("g"),
+        F.when(F.col("id") % 9 == 1, F.col("id") * 1.0).otherwise(F.lit(5.0)).alias("v"),
+    ).unionByName(spark.createDataFrame([("none", None), (None, 2.0), (None, None)], "g string, v double"))
+    got = {r.g: (r.stays, r.p50, r.p95) for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}).collect()}
+    common = sorted([float(i) for i in range(9000) if i % 9 == 1] + [5.0] * 7000)
+    assert got == {
+        "common": (8000, 5.0, common[7599]), "rare": (1000, 5.0, 5.0), "none": (1, None, None), None: (2, 2.0, 2.0),
+    }

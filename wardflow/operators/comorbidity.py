@@ -1,10 +1,9 @@
 """Elixhauser comorbidity flags and van Walraven scores from coded diagnoses.
 
 A diagnosis code matches a row of the code table (same ICD version) when the normalised
-code starts with the row's ``code_prefix``. Rather than testing every code against every
-prefix, each code is expanded into its own prefixes (a code of length L has L of them) and
-those are equi-joined to the code table; the join is a hash join against a small lookup
-table, and the flags are ``max`` aggregates with map-side partial aggregation.
+code starts with the row's ``code_prefix``. The table's prefixes have a few lengths only, so
+each diagnosis row looks up its own prefix of each length: hash joins against a small lookup
+table, which neither multiply nor move the diagnosis rows.
 
 Everything for one stay is computed in a single aggregation keyed by ``hadm_id``: the
 matched conditions are OR-ed into a 31-bit mask per ICD version, so the profile, the
@@ -46,21 +45,28 @@ def code_prefixes(code: Column) -> Column:
     )
 
 
-def _matches(dx: DataFrame, codes: DataFrame, versions: Sequence[int]) -> DataFrame:
-    """Diagnosis rows expanded to (hadm_id, icd_version, bit); ``bit`` is the matched
-    condition's bit (1 << its position in CONDITIONS), NULL when a prefix matches nothing."""
+def _with_conditions(dx: DataFrame, codes: DataFrame, versions: Sequence[int]) -> DataFrame:
+    """(hadm_id, icd_version, mask) per diagnosis row; ``mask`` has bit n set when the code
+    belongs to condition n of CONDITIONS, and is 0 when it belongs to none."""
     rows = dx.where(F.col("hadm_id").isNotNull() & F.col("icd_version").isin(*versions)).select(
         "hadm_id", "icd_version", normalize_code("icd_code").alias("code")
     )
-    expanded = rows.select("hadm_id", "icd_version", F.explode_outer(code_prefixes(F.col("code"))).alias("prefix"))
     names = ", ".join(f"'{c}'" for c in CONDITIONS)
     position = f"(array_position(array({names}), condition) - 1)"
     bit = F.expr(f"CASE WHEN {position} >= 0 THEN shiftleft(CAST(1 AS BIGINT), CAST({position} AS INT)) END")
-    table = codes.where(F.col("icd_version").isin(*versions)).select(
-        F.col("icd_version").alias("__v"), F.col("code_prefix"), bit.alias("bit"),
+    table = codes.where(F.col("icd_version").isin(*versions) & (F.length("code_prefix") > 0)).select(
+        "icd_version", "code_prefix", bit.alias("bit")
     )
-    cond = (F.col("icd_version") == F.col("__v")) & (F.col("prefix") == F.col("code_prefix"))
-    return expanded.join(table, cond, "left").select("hadm_id", "icd_version", "bit")
+    lengths = [r[0] for r in table.select(F.length("code_prefix")).distinct().collect()]
+    mask = F.lit(0).cast("bigint")
+    for n in sorted(lengths):
+        of_length = table.where(F.length("code_prefix") == n).groupBy("icd_version", F.col("code_prefix").alias(f"__p{n}"))
+        prefix = F.when(F.length("code") >= n, F.substring("code", 1, n))
+        rows = rows.withColumn(f"__p{n}", prefix).join(
+            of_length.agg(F.bit_or("bit").alias(f"__m{n}")), ["icd_version", f"__p{n}"], "left"
+        )
+        mask = mask.bitwiseOR(F.coalesce(f"__m{n}", F.lit(0).cast("bigint")))
+    return rows.select("hadm_id", "icd_version", mask.alias("mask"))
 
 
 def condition_weights(codes: DataFrame) -> dict[str, int]:
@@ -72,12 +78,12 @@ def condition_weights(codes: DataFrame) -> dict[str, int]:
 def condition_summary(dx: DataFrame, codes: DataFrame, versions: Sequence[int] = VERSIONS) -> DataFrame:
     """One row per stay with diagnoses of the given versions: a 31-bit condition mask and a
     presence flag per version. Four aggregate expressions, partially aggregated map-side."""
-    m = _matches(dx, codes, versions)
+    m = _with_conditions(dx, codes, versions)
     aggs = []
     for v in versions:
         aggs.append(F.max(F.when(F.col("icd_version") == v, 1).otherwise(0)).alias(f"__has{v}"))
         aggs.append(
-            F.coalesce(F.bit_or(F.when(F.col("icd_version") == v, F.col("bit"))), F.lit(0).cast("long")).alias(f"__m{v}")
+            F.coalesce(F.bit_or(F.when(F.col("icd_version") == v, F.col("mask"))), F.lit(0).cast("long")).alias(f"__m{v}")
         )
     return m.groupBy("hadm_id").agg(*aggs)
 

@@ -155,18 +155,43 @@ def holdout_split_by_group(
     )
 
 
-def standardize_long(long: DataFrame, split: DataFrame) -> DataFrame:
-    """(x - mean) / population std per feature, both from 'train' rows; std 0 -> 1."""
-    rows = long.join(split.select("hadm_id", "split"), "hadm_id")
-    stats = (
-        rows.where(F.col("split") == "train")
-        .groupBy("feature")
-        .agg(F.avg("value").alias("__m"), F.stddev_pop("value").alias("__s"))
-    )
-    scale = F.when(F.col("__s").isNull() | (F.col("__s") == 0), F.lit(1.0)).otherwise(F.col("__s"))
-    return rows.join(stats, "feature", "left").select(
-        "hadm_id", "split", "feature", ((F.col("value") - F.col("__m")) / scale).alias("value")
-    )
+def standardize(filled: DataFrame, vocab: Sequence[tuple[str, str]], split: DataFrame) -> DataFrame:
+    """``hadm_id, split, feature, value``: (x - mean) / population deviation, both from 'train' rows.
+
+    A deviation of 0 counts as 1. Rows are joined and scaled while there is one per stay, and
+    then expanded to one per feature.
+    """
+    rows = filled.join(split.select("hadm_id", "split"), "hadm_id")
+    train = rows.where(F.col("split") == "train")
+    features = F.array(*[
+        F.struct(F.lit(c).alias("feature"), ((F.col(c) - mean) / spread).alias("value"))
+        for c, (mean, spread) in zip(NUMERIC, fit_scaler(train, NUMERIC))
+    ])
+    if vocab:
+        scales = [(c, indicator_name(c, v), v, *scaled) for c, v, *scaled in fit_indicators(train, vocab)]
+        features = F.concat(features, per_value(
+            scales, "feature:string,known:string,present:double,absent:double",
+            lambda has, entry: F.struct(
+                entry["feature"].alias("feature"),
+                F.when(has.eqNullSafe(entry["known"]), entry["present"]).otherwise(entry["absent"]).alias("value"),
+            ),
+        ))
+    return _to_long(rows, features, ["hadm_id", "split"])
+
+
+def fit_indicators(train: DataFrame, vocab: Sequence[tuple[str, str]]) -> list[tuple[str, str, float, float]]:
+    """(column, value, scaled 1, scaled 0) per indicator. Its mean is its value's share of ``train``."""
+    columns = list(dict.fromkeys(c for c, _ in vocab))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    counts = train.select(pairs.alias("v")).groupBy("v.column", "v.value").count().collect()
+    seen = {(r["column"], r["value"]): r["count"] for r in counts}
+    n = sum(count for (column, _), count in seen.items() if column == columns[0]) if columns else 0
+    scales = []
+    for column, value in vocab:
+        mean = seen.get((column, value), 0) / max(n, 1)
+        spread = (mean * (1 - mean)) ** 0.5 or 1.0
+        scales.append((column, value, (1 - mean) / spread, -mean / spread))
+    return scales
 
 
 def fit_scaler(train: DataFrame, cols: Sequence[str]) -> list[tuple[float, float]]:

@@ -74,7 +74,7 @@ def turnaround_by_item(timed: DataFrame, items: DataFrame, late_hours: float = L
         F.count("hours").alias("stored"),
         F.count(F.when(F.col("hours") > F.lit(late_hours), 1)).alias("late"),
     )
-    median = exact_quantiles(timed, ["itemid"], "hours", {"median_hours": 0.5}, accuracy=10000).drop("stays")
+    median = exact_quantiles(timed, ["itemid"], "hours", {"median_hours": 0.5}).drop("stays")
     return (
         counts.join(median, "itemid", "left")
         .join(items.select("itemid", "label", "fluid"), "itemid", "left")

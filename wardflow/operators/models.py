@@ -66,7 +66,7 @@ def prepare_model_data(
     numbers = [(F.col(c) - F.lit(mean)) / F.lit(spread) for c, (mean, spread) in zip(fx.NUMERIC, fx.fit_scaler(train, fx.NUMERIC))]
     features = F.array(*numbers)
     if vocab:
-        features = F.concat(features, _scaled_indicators(train, vocab, n))
+        features = F.concat(features, _scaled_indicators(train, vocab))
     weight = F.when(F.col("label") == 1, F.lit(n / (2.0 * pos) if pos else 0.0)).otherwise(
         F.lit(n / (2.0 * neg) if neg else 0.0)
     )
@@ -84,18 +84,9 @@ def prepare_model_data(
     return ModelData(train, test, names, neg, pos)
 
 
-def _scaled_indicators(train: DataFrame, vocab: list[tuple[str, str]], n: int) -> Column:
-    """Standardised indicators. An indicator's mean is its value's share of the training rows."""
-    columns = list(dict.fromkeys(c for c, _ in vocab))
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
-    seen = {(r["column"], r["value"]): r["count"] for r in train.select(values.alias("v")).select("v.*").groupBy("column", "value").count().collect()}
-    entries = []
-    for column, value in vocab:
-        mean = seen.get((column, value), 0) / max(n, 1)
-        spread = (mean * (1 - mean)) ** 0.5 or 1.0
-        entries.append((column, value, (1 - mean) / spread, -mean / spread))
+def _scaled_indicators(train: DataFrame, vocab: list[tuple[str, str]]) -> Column:
     return fx.per_value(
-        entries, "known:string,present:double,absent:double",
+        fx.fit_indicators(train, vocab), "known:string,present:double,absent:double",
         lambda has, entry: F.when(has.eqNullSafe(entry["known"]), entry["present"]).otherwise(entry["absent"]),
     )
 

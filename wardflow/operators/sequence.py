@@ -19,8 +19,10 @@ The result is exactly what a single window over the whole entity would give.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,3 +135,20 @@ def ordered_neighbours(
 def hash_bucket(key: Column, bits: int = 10) -> Column:
     """Top ``bits`` bits of a 64-bit hash as a bucket; non-decreasing in the hash value."""
     return F.shiftright(key, 64 - bits)
+
+
+def with_value_bucket(df: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Add ``__b``, a bucket index that never falls as the numeric ``column`` grows; NULL comes last.
+
+    Buckets end at approximate quantiles of the column, so each holds a like share of the rows.
+    Only the ``buckets`` boundary values reach the driver.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(column, probs, 10 * buckets)).collect()[0][0] or []
+    splits = sorted({float(b) for b in bounds if b is not None and math.isfinite(b)})
+    if not splits:  # no values at all
+        return df.withColumn("__b", F.lit(0).cast("bigint"))
+    bucketizer = Bucketizer(
+        splits=[-math.inf, *splits, math.inf], inputCol=column, outputCol="__bd", handleInvalid="keep"
+    )
+    return bucketizer.transform(df).withColumn("__b", F.col("__bd").cast("bigint")).drop("__bd")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.sequence import ordered_neighbours, with_value_bucket
+
 
 def approx_quantiles(
     df: DataFrame,
@@ -34,59 +36,25 @@ def exact_quantiles(
     group: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    accuracy: int = 1000,
+    buckets: int = 1000,
 ) -> DataFrame:
     """Per group: row count ``stays`` and nearest-rank quantiles.
 
-    The q-quantile is the smallest value v with count(values <= v) >= ceil(q * n).
-    Two passes, no group is ever gathered whole: an approximate summary brackets each
-    target rank between two values ``lo <= target <= hi`` (rank error of the summary is at
-    most n / accuracy, the bracket is three times that); then the rows below ``lo`` are
-    counted and only the rows inside the bracket (about 6n / accuracy per group) are ranked.
+    The q-quantile is the smallest value v with count(values <= v) >= ceil(q * n). Rows are
+    first counted per distinct value, so a value that fills a group is one row. Running counts
+    then go through value buckets: no task ranks a whole group, however large. A group with
+    NULL values only has NULL quantiles.
     """
-    names = list(quantiles)
-    probs = [float(quantiles[n]) for n in names]
-    eps = 1.0 / accuracy
-    lo_p = [max(p - 3 * eps, 0.0) for p in probs]
-    hi_p = [min(p + 3 * eps, 1.0) for p in probs]
-    vals = df.where(F.col(value).isNotNull())
-    summary = vals.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(value, lo_p + hi_p, accuracy).alias("__br"),
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__rows"), F.count(value).alias("__known"))
+    running = ordered_neighbours(
+        with_value_bucket(counts, value, buckets), entity=group, order=[value], bucket=F.col("__b"),
+        running={"__upto": "__known"}, running_totals=True,
     )
-    k = len(names)
-    br_cols = [*group, "__n"]
-    for i, p in enumerate(probs):
-        lo = F.lit(None).cast("double") if lo_p[i] <= 0.0 else F.col("__br")[i]
-        hi = F.lit(None).cast("double") if hi_p[i] >= 1.0 else F.col("__br")[k + i]
-        target = F.ceil(F.lit(p).cast("decimal(12,9)") * F.col("__n")).cast("bigint")
-        br_cols += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"), target.alias(f"__k{i}")]
-    brackets = summary.select(*br_cols)
-
-    joined = vals.select(*group, value).join(brackets, list(group), "inner")
 
-    def above_lo(i):
-        return F.col(f"__lo{i}").isNull() | (F.col(value) >= F.col(f"__lo{i}"))
+    def quantile(share: float) -> Column:
+        rank = F.ceil(F.lit(float(share)).cast("decimal(12,9)") * F.col("__upto_total"))
+        return F.min(F.when(F.col("__upto") >= rank, F.col(value)))
 
-    def within_hi(i):
-        return F.col(f"__hi{i}").isNull() | (F.col(value) <= F.col(f"__hi{i}"))
-
-    below = joined.groupBy(*group).agg(
-        *[F.sum(F.when(~above_lo(i), 1).otherwise(0)).alias(f"__below{i}") for i in range(k)]
-    )
-    tags = F.array(*[F.when(above_lo(i) & within_hi(i), F.lit(i)) for i in range(k)])
-    cands = joined.select(
-        *group, value, *[f"__k{i}" for i in range(k)],
-        F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("__qi"),
-    )
-    w = Window.partitionBy(*group, "__qi").orderBy(F.col(value).asc())
-    ranked = cands.withColumn("__rn", F.row_number().over(w)).join(below, list(group), "inner")
-    pick = F.lit(None).cast("bigint")
-    for i in range(k):
-        pick = F.when(F.col("__qi") == i, F.col(f"__k{i}") - F.col(f"__below{i}")).otherwise(pick)
-    chosen = ranked.where(F.col("__rn") == pick)
-    picked = chosen.groupBy(*group).agg(
-        *[F.max(F.when(F.col("__qi") == i, F.col(value))).alias(n) for i, n in enumerate(names)]
+    return running.groupBy(*group).agg(
+        F.sum("__rows").alias("stays"), *[quantile(share).alias(name) for name, share in quantiles.items()]
     )
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("stays"))
-    return counts.join(picked, list(group), "left").select(*group, "stays", *names)

@@ -52,8 +52,7 @@ def _train_labels(spark: SparkSession, root: str) -> DataFrame:
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Feature matrix scaled by the training split's mean and population deviation."""
     cohort = cohort_table(spark, root)
-    long = fx.feature_matrix_long(fx.fill_missing(cohort), fx.collect_vocabulary(cohort))
-    return fx.standardize_long(long.drop("label"), fx.holdout_split(cohort))
+    return fx.standardize(fx.fill_missing(cohort), fx.collect_vocabulary(cohort), fx.holdout_split(cohort))
 
 
 def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
