@@ -82,7 +82,7 @@ def test_shuffled_labels_give_no_signal(spark):
 def test_exact_knn_matches_brute_force(spark, planted):
     data, X, y = planted
     k = 11
-    got = knn.exact_knn(data, k=k, block_rows=97).toPandas().set_index("hadm_id").sort_index()
+    got = knn.exact_knn(data, k=k, block_rows=23, cell_rows=40).toPandas().set_index("hadm_id").sort_index()
     Xtr, ytr = X[:600], y[:600]
     for i in range(600, 800):
         d = np.sqrt(((Xtr - X[i]) ** 2).sum(axis=1))
@@ -95,6 +95,13 @@ def test_exact_knn_matches_brute_force(spark, planted):
         assert abs(got.loc[i, "score"] - want) < 1e-9
 
 
+def test_approx_knn_always_has_enough_voters(spark, planted):
+    data, _, _ = planted
+    whole = knn.approx_knn(data, k=600, candidates=1, cell_rows=30).toPandas().set_index("hadm_id").score.sort_index()
+    exact = knn.exact_knn(data, k=600).toPandas().set_index("hadm_id").score.sort_index()
+    assert len(whole) == 200 and np.allclose(whole, exact)
+
+
 def test_logistic_objective_matches_newton(spark, planted):
     data, X, y = planted
     Xtr, ytr = X[:600], y[:600]
