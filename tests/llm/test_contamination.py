@@ -16,6 +16,16 @@ def test_exact_and_reparameterised_questions(spark):
     assert found == {(10, 1): True, (11, 1): False, (15, 4): True, (16, 1): True, (18, 1): True}
 
 
+def test_letter_case_does_not_matter(spark):
+    names = "Yesterday Anna and Omar met Lena near Bergen while Hugo drove Ida from Narvik to see Emil. How many people met?"
+    initials = "Point A lies on line Y and point O lies off it. Is A nearer to O than Y is to the plane A?"
+    questions = {1: QUESTION, 2: names, 3: initials}
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    rows = [(10 * i + k, change(f"{prose(30, i)}. {q} {prose(30, 9 + i)}")) for i, q in questions.items() for k, change in enumerate((str.upper, str.lower, str.title))]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows]
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string"), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_contamination(docs.limit(0), benchmark).count() == 0

@@ -28,6 +28,7 @@ LOW_BITS = np.uint64(15)
 TOKEN = re.compile(r"\d(?:[\d.,]*\d)?|[^\W\d_]+(?:['’][^\W\d_]+)*")
 WEIGHTS = np.random.default_rng(11).integers(0, 1 << 63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WINDOWS = "key long, place int, slots array<long>"
+TEMPLATE, WORDING = 0, 1  # readings of a text
 MOST_KEPT = 1_000_000
 
 
@@ -39,7 +40,7 @@ class _Words(dict):
         for word in TOKEN.findall(chunk):
             low = word.lower()
             flags = NUMBER if word[0].isdigit() else UNIT * (low in UNITS) + CAPITAL * (word[0] != low[0] and word[1:] == low[1:])
-            found.append(xxhash.xxh64_intdigest(low.encode("utf-8", "surrogatepass")) & ~15 | flags)
+            found.append(xxhash.xxh64_intdigest(word.casefold().encode("utf-8", "surrogatepass")) & ~15 | flags)
         if found and re.search(r"[.!?:\n][^\w]*$", chunk):
             found[-1] |= CLOSING
         packed = np.array(found, dtype=np.uint64).tobytes()
@@ -51,64 +52,64 @@ class _Words(dict):
 WORDS = _Words()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Template tokens of a text, and the value in each slot (0 for a plain word).
+def readings(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Readings of a text, each as tokens and the value in each slot (0 for a plain word).
 
-    Numbers, units after a number, and capitalised words inside a sentence become typed
-    placeholders; a run of names is one placeholder. Words all in capitals are plain words, so
-    a text that shouts keeps its template.
+    TEMPLATE  Numbers, units after a number, and capitalised words inside a sentence are typed
+              placeholders; a run of names is one placeholder.
+    WORDING   Names are plain words too, so that it is the same in any letter case.
     """
     raw = np.frombuffer(b"".join(map(WORDS.__getitem__, (text or "").replace("\n", "\n ").split(" "))), dtype=np.uint64)
     before = np.concatenate([[np.uint64(CLOSING)], raw[:-1]]) if len(raw) else raw
     number = raw & np.uint64(NUMBER) > 0
     unit = (raw & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)
-    name = (raw & np.uint64(CAPITAL) > 0) & (before & np.uint64(CLOSING) == 0)
-    slot = number | unit | name
+    name = (raw & np.uint64(CAPITAL) > 0) & (before & np.uint64(CLOSING) == 0) & ~number & ~unit
     value = raw & ~LOW_BITS
-    codes = np.where(slot, number * np.uint64(1) + unit * np.uint64(2) + name * np.uint64(3), value)
+    wording = np.where(number | unit, number * np.uint64(1) + unit * np.uint64(2), value)
+    slots = np.where(number | unit, value, np.uint64(0))
     keep = np.ones(len(raw), dtype=bool)
     keep[1:] = ~(name[1:] & name[:-1])
-    return codes[keep], np.where(slot, value, np.uint64(0))[keep]
+    return [(np.where(name, np.uint64(3), wording)[keep], np.where(name, value, slots)[keep]), (wording, slots)]
 
 
-def window_keys(codes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` template tokens."""
+def window_keys(codes: np.ndarray, size: int, reading: int) -> np.ndarray:
+    """Hash of every run of ``size`` tokens; each reading has its own."""
     n = len(codes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    keys = np.full(n, size, dtype=np.uint64)
+    keys = np.full(n, size + reading * (WINDOW + 1), dtype=np.uint64)
     for i in range(size):
         keys += codes[i : i + n] * WEIGHTS[i]
     return (keys ^ (keys >> np.uint64(29))) * WEIGHTS[0]
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Template windows of each question, those with at least half plain words."""
+    """Windows of each question in every reading, those with at least half plain words."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                codes, slots = template(text)
-                size = min(WINDOW, len(codes))
-                if size < SHORTEST:
-                    continue
-                keys = window_keys(codes, size).view(np.int64).tolist()
-                plain = np.lib.stride_tricks.sliding_window_view(slots == 0, size).sum(axis=1) * 2 >= size
-                rows += [
-                    (item, size, int(plain.sum()), keys[i], i, slots[i : i + size].view(np.int64).tolist())
-                    for i in np.flatnonzero(plain)
-                ]
-            yield pd.DataFrame(rows, columns=["item_id", "size", "windows", "key", "place", "slots"])
+                for reading, (codes, slots) in enumerate(readings(text)):
+                    size = min(WINDOW, len(codes))
+                    if size < SHORTEST:
+                        continue
+                    keys = window_keys(codes, size, reading).view(np.int64).tolist()
+                    plain = np.lib.stride_tricks.sliding_window_view(slots == 0, size).sum(axis=1) * 2 >= size
+                    rows += [
+                        (item, reading, size, int(plain.sum()), keys[i], i, slots[i : i + size].view(np.int64).tolist())
+                        for i in np.flatnonzero(plain)
+                    ]
+            yield pd.DataFrame(rows, columns=["item_id", "reading", "size", "windows", "key", "place", "slots"])
 
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(cut, f"item_id long, size int, windows int, {WINDOWS}")
+    return rows.mapInPandas(cut, f"item_id long, reading int, size int, windows int, {WINDOWS}")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, matched_windows, verbatim`` for documents that hold a benchmark question.
 
-    A question counts as found where its template windows line up with the document's and
+    A question counts as found where its windows in one reading line up with the document's and
     the exchanged values are consistent: one value always stands for the same other value and
     no two become one. Part of a question is enough from 13 tokens on. Clean documents, null
     texts and rows without doc_id give no row; repeated documents give one row per question.
@@ -118,7 +119,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     asked = write_table(benchmark_windows(benchmark), run_dir(spark, "benchmark-windows"))
-    sizes = [r[0] for r in asked.select("size").distinct().collect()]  # at most WINDOW different ones
+    sizes = [tuple(r) for r in asked.select("reading", "size").distinct().collect()]  # at most WINDOW for each reading
     bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     filled = asked.groupBy(F.shiftright(bit, 3).alias("byte")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod(bit, F.lit(8)).cast("int"))).alias("bits")
@@ -132,9 +133,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                codes, slots = template(text)
-                for size in sizes:
-                    keys = window_keys(codes, size)
+                read = readings(text)
+                for reading, size in sizes:
+                    codes, slots = read[reading]
+                    keys = window_keys(codes, size, reading)
                     for i in np.flatnonzero(known[keys >> np.uint64(64 - FILTER_BITS)]).tolist():
                         rows.append((doc_id, int(keys[i].view(np.int64)), i, slots[i : i + size].view(np.int64).tolist()))
             yield pd.DataFrame(rows, columns=["doc_id", "key", "place", "slots"])
@@ -142,7 +144,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     seen = texts.mapInPandas(search, f"doc_id long, {WINDOWS}")
     asked = asked.withColumnsRenamed({"slots": "asked_slots", "place": "asked_place"})
-    aligned = seen.join(asked, "key").groupBy("doc_id", "item_id", (F.col("place") - F.col("asked_place")).alias("shift")).agg(
+    aligned = seen.join(asked, "key").groupBy("doc_id", "item_id", "reading", (F.col("place") - F.col("asked_place")).alias("shift")).agg(
         F.countDistinct("asked_place").alias("matched_windows"), F.first("windows").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked_slots", "slots")))).alias("pairs"),  # of one question
     )
@@ -150,10 +152,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = aligned.where(
         (F.col("matched_windows") >= F.least(F.lit(ENOUGH_WINDOWS), "windows")) & (F.size("pairs") == sides[0]) & (F.size("pairs") == sides[1])
     )
-    verbatim = F.forall("pairs", lambda p: p["asked_slots"] == p["slots"])
-    return found.groupBy("doc_id", "item_id").agg(
-        F.max("matched_windows").alias("matched_windows"), F.bool_or(verbatim).alias("verbatim")
-    )
+    same = F.forall("pairs", lambda p: p["asked_slots"] == p["slots"])
+    # Only the template tells an exchanged name from a part left out; without it all windows have to be there.
+    by_template = F.bool_or(F.when(F.col("reading") == TEMPLATE, same))
+    verbatim = F.coalesce(by_template, F.bool_or(same & (F.col("matched_windows") == F.col("windows"))))
+    return found.groupBy("doc_id", "item_id").agg(F.max("matched_windows").alias("matched_windows"), verbatim.alias("verbatim"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
