@@ -26,6 +26,17 @@ def test_letter_case_does_not_matter(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 10) for i, _ in rows]
 
 
+def test_one_odd_value_does_not_hide_a_question(spark):
+    plain = "A farmer has 5 apples and 7 pears in the old barn behind the house. After 12 weeks all of the fruit is sold at the market in town. How much is left after 12 weeks?"
+    benchmark = spark.createDataFrame([(1, plain)], "item_id long, text string")
+    changed = {10: plain[::-1].replace("21", "31", 1)[::-1], 11: plain.replace("5 apples and 7", "6 apples and 6")}
+    scattered = "Mix 12 g of salt with 12 g of lime and 12 g of ash"  # no part of it is long enough without a value
+    benchmark = benchmark.union(spark.createDataFrame([(2, scattered)], benchmark.schema))
+    changed |= {12: scattered.replace("12", "9"), 13: scattered.replace("12", "9", 1).replace("12", "8", 1)}
+    docs = spark.createDataFrame([(i, f"{prose(30, i)}. {t} {prose(9, i + 50)}") for i, t in changed.items()], "doc_id long, text string")
+    assert sorted(tuple(r) for r in find_contamination(docs, benchmark).select("doc_id", "item_id", "verbatim").collect()) == [(10, 1, False), (11, 1, False), (12, 2, False)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string"), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_contamination(docs.limit(0), benchmark).count() == 0

@@ -110,8 +110,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, matched_windows, verbatim`` for documents that hold a benchmark question.
 
     A question counts as found where its windows in one reading line up with the document's and
-    the exchanged values are consistent: one value always stands for the same other value and
-    no two become one. Part of a question is enough from 13 tokens on. Clean documents, null
+    the exchanged values are consistent, so that one value always stands for the same other
+    value, or where enough windows hold the question's own values, whatever the others do. Part of a question is enough from 13 tokens on. Clean documents, null
     texts and rows without doc_id give no row; repeated documents give one row per question.
 
     Document windows are first held against a bitmap of the benchmark's windows, whose size is
@@ -146,12 +146,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = asked.withColumnsRenamed({"slots": "asked_slots", "place": "asked_place"})
     aligned = seen.join(asked, "key").groupBy("doc_id", "item_id", "reading", (F.col("place") - F.col("asked_place")).alias("shift")).agg(
         F.countDistinct("asked_place").alias("matched_windows"), F.first("windows").alias("windows"),
+        F.size(F.collect_set(F.when(F.col("asked_slots") == F.col("slots"), F.col("asked_place")))).alias("same_windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked_slots", "slots")))).alias("pairs"),  # of one question
     )
-    sides = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) for side in ("asked_slots", "slots")]
-    found = aligned.where(
-        (F.col("matched_windows") >= F.least(F.lit(ENOUGH_WINDOWS), "windows")) & (F.size("pairs") == sides[0]) & (F.size("pairs") == sides[1])
-    )
+    enough = F.least(F.lit(ENOUGH_WINDOWS), "windows")
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.asked_slots"))
+    found = aligned.where((F.col("same_windows") >= enough) | (F.col("matched_windows") >= enough) & consistent)
     same = F.forall("pairs", lambda p: p["asked_slots"] == p["slots"])
     # Only the template tells an exchanged name from a part left out; without it all windows have to be there.
     by_template = F.bool_or(F.when(F.col("reading") == TEMPLATE, same))
