@@ -37,6 +37,17 @@ def test_one_odd_value_does_not_hide_a_question(spark):
     assert sorted(tuple(r) for r in find_contamination(docs, benchmark).select("doc_id", "item_id", "verbatim").collect()) == [(10, 1, False), (11, 1, False), (12, 2, False)]
 
 
+def test_arithmetic_and_very_short_questions(spark):
+    questions = ["Compute 12 + 7 * 3 - 45 / 9.", "Compute 12 + 7.", "12 + 7 = ?", "Who knew?", "3 + 14 - 15 + 92 - 65 + 35 - 89 + 79 - 32 + 38 = ?", "?"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = [(10 + i, f"{prose(30, i)}. {q} {prose(9, i)}") for i, q in enumerate(questions)]
+    rows += [(20, "Compute 12 + 7 * 3 - 46 / 9."), (21, "The one who knew it left."), (22, "3 + 14 - 15 + 92 - 65 + 35 - 89 + 79 - 32 + 39 = ?"), (23, "Pages 12, 7 and 3")]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    # The longer sums hold the shorter question "Compute 12 + 7" too.
+    assert sorted((r.doc_id, r.item_id) for r in found if r.verbatim) == [(10, 0), (10, 1), (11, 1), (12, 2), (13, 3), (14, 4), (20, 1)]
+    assert all(r.verbatim for r in found)
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string"), spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_contamination(docs.limit(0), benchmark).count() == 0

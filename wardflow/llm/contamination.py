@@ -16,7 +16,7 @@ from wardflow.session import run_dir
 
 WINDOW = 8  # template tokens
 ENOUGH_WINDOWS = 6  # on one alignment: 13 tokens in a row, or more in parts
-SHORTEST = 4  # template tokens; shorter questions fit anywhere and are left out
+SHORTEST = 4  # tokens; shorter questions fit anywhere and have to stand as a sentence of their own
 FILTER_BITS = 23
 UNITS = frozenset(
     "mm cm m km in inch inches ft feet yard yards mile miles mg g kg lb lbs oz pound pounds ton tons ml l liter liters"
@@ -28,7 +28,7 @@ LOW_BITS = np.uint64(15)
 TOKEN = re.compile(r"\d(?:[\d.,]*\d)?|[^\W\d_]+(?:['’][^\W\d_]+)*")
 WEIGHTS = np.random.default_rng(11).integers(0, 1 << 63, WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 WINDOWS = "key long, place int, slots array<long>"
-TEMPLATE, WORDING = 0, 1  # readings of a text
+TEMPLATE, WORDING, EXACT, SENTENCE = range(4)  # readings of a text
 MOST_KEPT = 1_000_000
 
 
@@ -58,6 +58,8 @@ def readings(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     TEMPLATE  Numbers, units after a number, and capitalised words inside a sentence are typed
               placeholders; a run of names is one placeholder.
     WORDING   Names are plain words too, so that it is the same in any letter case.
+    EXACT     Every word and number as it is, without slots.
+    SENTENCE  Like EXACT, but tokens that start or end a sentence differ from others.
     """
     raw = np.frombuffer(b"".join(map(WORDS.__getitem__, (text or "").replace("\n", "\n ").split(" "))), dtype=np.uint64)
     before = np.concatenate([[np.uint64(CLOSING)], raw[:-1]]) if len(raw) else raw
@@ -69,7 +71,11 @@ def readings(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     slots = np.where(number | unit, value, np.uint64(0))
     keep = np.ones(len(raw), dtype=bool)
     keep[1:] = ~(name[1:] & name[:-1])
-    return [(np.where(name, np.uint64(3), wording)[keep], np.where(name, value, slots)[keep]), (wording, slots)]
+    template = np.where(name, np.uint64(3), wording)[keep], np.where(name, value, slots)[keep]
+    ends = (raw & np.uint64(CLOSING) > 0) | number  # after a number often only signs follow, as in "12 + 7 = ?"
+    ends[-1:] = True
+    sentence = value | (before & np.uint64(CLOSING) > 0) * np.uint64(1) | ends * np.uint64(2)
+    return [template, (wording, slots), (value, np.zeros_like(value)), (sentence, np.zeros_like(value))]
 
 
 def window_keys(codes: np.ndarray, size: int, reading: int) -> np.ndarray:
@@ -84,16 +90,26 @@ def window_keys(codes: np.ndarray, size: int, reading: int) -> np.ndarray:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of each question in every reading, those with at least half plain words."""
+    """Windows of each question as template and wording, those with at least half plain words.
+
+    Questions without such a window, as in arithmetic, give all their exact windows instead.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                for reading, (codes, slots) in enumerate(readings(text)):
-                    size = min(WINDOW, len(codes))
-                    if size < SHORTEST:
+                read, before = readings(text), len(rows)
+                for reading in (TEMPLATE, WORDING, EXACT):
+                    codes, slots = read[reading]
+                    if reading == EXACT:
+                        if len(rows) > before or not len(codes):
+                            break
+                        if len(codes) + any(read[WORDING][0] == NUMBER) < SHORTEST:
+                            reading, codes = SENTENCE, read[SENTENCE][0]
+                    elif len(codes) < SHORTEST:
                         continue
+                    size = min(WINDOW, len(codes))
                     keys = window_keys(codes, size, reading).view(np.int64).tolist()
                     plain = np.lib.stride_tricks.sliding_window_view(slots == 0, size).sum(axis=1) * 2 >= size
                     rows += [
@@ -111,8 +127,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A question counts as found where its windows in one reading line up with the document's and
     the exchanged values are consistent, so that one value always stands for the same other
-    value, or where enough windows hold the question's own values, whatever the others do. Part of a question is enough from 13 tokens on. Clean documents, null
-    texts and rows without doc_id give no row; repeated documents give one row per question.
+    value, or where enough windows hold the question's own values, whatever the others do.
+    Questions made up mostly of values are found word for word and as a whole only. Of others,
+    a part is enough from 13 tokens on. Clean documents, null texts and rows without doc_id give
+    no row; repeated documents give one row per question.
 
     Document windows are first held against a bitmap of the benchmark's windows, whose size is
     fixed, and only those that pass are joined, so the text itself is never shuffled.
@@ -149,7 +167,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(F.collect_set(F.when(F.col("asked_slots") == F.col("slots"), F.col("asked_place")))).alias("same_windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked_slots", "slots")))).alias("pairs"),  # of one question
     )
-    enough = F.least(F.lit(ENOUGH_WINDOWS), "windows")
+    enough = F.when(F.col("reading") >= EXACT, F.col("windows")).otherwise(F.least(F.lit(ENOUGH_WINDOWS), "windows"))
     consistent = F.size("pairs") == F.size(F.array_distinct("pairs.asked_slots"))
     found = aligned.where((F.col("same_windows") >= enough) | (F.col("matched_windows") >= enough) & consistent)
     same = F.forall("pairs", lambda p: p["asked_slots"] == p["slots"])
