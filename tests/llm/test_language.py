@@ -1,6 +1,8 @@
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from wardflow.llm.language import _fit_levels, fit_languages, gram_keys, letters, with_language
 
 SOUNDS = {"aa": "ka lo mi tu ra ne".split(), "bb": "schu ptz ghr ünd eck isch".split(), "cc": "eau oui très çon ille ène".split()}
@@ -25,6 +27,14 @@ def test_held_out_accuracy_and_rejection(spark):
     assert not found["rejected"][:60].any() and found["rejected"][60:64].all()
 
 
+def test_unknown_language_in_known_script_is_rejected_and_a_mix_of_known_ones_is_not(spark):
+    known = spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet").where("text is not null and lang is not null")
+    model = fit_languages(known.where("lang <> 'fr'"))
+    texts = {lang: [r.text[:200] for r in known.where(F.col("lang") == lang).orderBy("doc_id").limit(80).collect()] for lang in ("de", "en", "fr")}
+    assert np.mean([model.predict(t)[2] for t in texts["fr"]]) > 0.9
+    assert not any(model.predict(f"{a * 2} {b * 2}")[2] for a, b in zip(texts["de"], texts["en"]))
+
+
 def test_nothing_learned(spark):
     model = fit_languages(spark.createDataFrame([], "text string, lang string"))
     row = with_language(spark.createDataFrame([("text",)], "text string"), model).first()

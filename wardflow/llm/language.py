@@ -17,7 +17,8 @@ ORDER = 4
 SAMPLE_CHARACTERS = 2_000_000  # per language, about; the models are fitted on this much text
 CHECKED = 8  # one sampled text in so many calibrates scores and rejection instead
 STRICTNESS = 6.0  # spreads above its language's usual entropy at which a text is rejected
-LEAST_SPREAD = 0.15  # so that texts in two known languages stay within bounds
+LEAST_SPREAD = 0.05
+PIECE = 100  # characters read in one language when a text may mix several
 UNKNOWN = "und"
 SPACE = 32
 WEIGHTS = np.random.default_rng(5).integers(0, 1 << 63, ORDER + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,12 +109,24 @@ class LanguageModel:
         total = np.zeros(len(self.languages))
         if not count or not self.languages:
             return count, total
-        codes = np.concatenate([np.full(ORDER - 1, SPACE, dtype=np.uint64), codes[1:] if codes[0] == SPACE else codes])
+        codes = self._padded(codes)
         n = len(codes) - ORDER + 1
         for at in range(0, n, 1 << 20):
             total -= self._log_p(codes[at : at + (1 << 20) + ORDER - 1])
         return count, total / n
 
+    @staticmethod
+    def _padded(codes: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.full(ORDER - 1, SPACE, dtype=np.uint64), codes[1:] if codes[0] == SPACE else codes])
+
+    def excess(self, text: str) -> float:
+        """Nats per character above the usual, each piece of the text read in the language that suits it best."""
+        codes = self._padded(letters(text))
+        n, total = len(codes) - ORDER + 1, 0.0
+        for at in range(0, n, PIECE):
+            total += (-self._log_p(codes[at : at + PIECE + ORDER - 1]) - min(PIECE, n - at) * self.usual).min()
+        return total / n
+
     def _log_p(self, codes: np.ndarray) -> np.ndarray:
         total, missing = np.zeros(len(self.languages)), np.arange(len(codes) - ORDER + 1)
         for order in range(ORDER, 0, -1):
@@ -137,9 +150,9 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         best = int(entropy.argmin())
         score = 1 / np.exp((entropy[best] - entropy) * self.sharpness).sum()
-        usual = self.usual[best] if self.usual is not None else np.inf
-        limit = usual + STRICTNESS * (self.spread + self.noise / math.sqrt(count))
-        return self.languages[best], float(score), bool(entropy[best] > limit)
+        limit = STRICTNESS * (self.spread + self.noise / math.sqrt(count))
+        odd = self.usual is not None and entropy[best] > self.usual[best] + limit and self.excess(text) > limit
+        return self.languages[best], float(score), bool(odd)
 
     def calibrate(self, known: pd.DataFrame) -> None:
         """Fit confidence and rejection on ``lang, letters, entropies`` of texts that the counts left out."""
