@@ -35,6 +35,13 @@ def test_unknown_language_in_known_script_is_rejected_and_a_mix_of_known_ones_is
     assert not any(model.predict(f"{a * 2} {b * 2}")[2] for a, b in zip(texts["de"], texts["en"]))
 
 
+def test_languages_with_few_texts_are_learned(spark):
+    rows = [(sentence("aa", i), f"single {i}") for i in range(40)]
+    rows += [(sentence("bb", i, 300), "long") for i in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_characters=20)
+    assert model.languages == sorted({lang for _, lang in rows})
+
+
 def test_nothing_learned(spark):
     model = fit_languages(spark.createDataFrame([], "text string, lang string"))
     row = with_language(spark.createDataFrame([("text",)], "text string"), model).first()

@@ -183,14 +183,19 @@ def fit_languages(labelled: DataFrame, sample_characters: int = SAMPLE_CHARACTER
 
     Each language gives whole texts, chosen by a hash of the text, until they hold about
     ``sample_characters``. That bounds the counts gathered here however large the corpus is.
+    The first text of each language always counts, so that no labelled language is left out.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    totals = {r["lang"]: r["n"] or 1 for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    place = F.struct(F.length(F.trim("text")) == 0, drawn, F.xxhash64("text").alias("text"))  # blank texts last
+    found = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n"), F.min(place)["text"].alias("first")).collect()
+    totals = {r["lang"]: r["n"] or 1 for r in found}
     if not totals:
         return LanguageModel([], [])
     share = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, sample_characters / n))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    sample = rows.where(drawn < share[F.col("lang")] * (1 << 20)).withColumn("checks", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CHECKED)) == 0)
+    first = F.xxhash64("text") == F.create_map(*[F.lit(x) for r in found for x in (r["lang"], r["first"])])[F.col("lang")]
+    sample = rows.where(first | (drawn < share[F.col("lang")] * (1 << 20)))
+    sample = sample.withColumn("checks", ~first & (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(CHECKED)) == 0))
 
     counted = sample.where("not checks").mapInPandas(_count_grams, "lang string, gram array<long>, n long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
