@@ -31,9 +31,9 @@ def brute_force(rows, top):
     return found
 
 
-@pytest.mark.parametrize("vocabulary", [1_000_000, 60])
-def test_matches_brute_force(spark, monkeypatch, vocabulary):
-    monkeypatch.setattr(divergence, "VOCABULARY", vocabulary)
+@pytest.mark.parametrize("most", [200_000, 9])
+def test_matches_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(divergence, "MOST_TERMS", most)
     monkeypatch.setattr(divergence, "TASK_ROWS", 300)
     draw, stock = np.random.default_rng(4), [*words(150, 8), "Éa", "éa", "漢字", "a b", "x ", "İ"]
     rows = [

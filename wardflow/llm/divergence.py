@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from wardflow.session import run_dir
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SHARE_UNITS = 1_000_000_000  # shares of words are whole numbers of billionths
-VOCABULARY = 1_000_000  # distinct terms counted at once, so that a vocabulary fits the driver
+MOST_TERMS = 200_000  # of a source held by a worker before it hands its sums on
 TASK_ROWS = 200_000
 
 # ASCII letters in lower case, all other ASCII as a space; the bytes of other characters stay.
@@ -30,65 +28,39 @@ def terms(text: str) -> list[str]:
     return [term for term in text.encode().translate(TO_TERMS).decode().split(" ") if term]
 
 
-class _Slices(dict):
-    """Term -> the slice of the vocabulary that it belongs to."""
+def _sum_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum the documents' count vectors per language and source, with the documents that hold each term."""
+    for batch in batches:
+        sums = defaultdict(lambda: (Counter(), Counter()))
+        for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
+            found = terms(text)
+            used, held = sums[lang, source]
+            used.update(found)
+            held.update(set(found))
+            if len(used) > MOST_TERMS:
+                yield _as_rows(lang, source, *sums.pop((lang, source)))
+        for (lang, source), (used, held) in sums.items():
+            if used:
+                yield _as_rows(lang, source, used, held)
 
-    def __init__(self, count: int):
-        self.count = count
 
-    def __missing__(self, term: str) -> int:
-        self[term] = crc32(term.encode()) % self.count
-        return self[term]
-
-
-def _sliced_terms(docs: DataFrame, slices: int) -> DataFrame:
-    """``lang, source, terms, slice``: a document's terms, marked with its language, in one row per slice."""
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            place, rows = _Slices(slices), []
-            for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
-                parts, mark = [[] for _ in range(slices)], f"\0{lang}"
-                for term in terms(text):
-                    parts[place[term]].append(term + mark)
-                rows += [(lang, source, part, i) for i, part in enumerate(parts) if part]
-            yield pd.DataFrame(rows, columns=["lang", "source", "terms", "slice"])
-
-    return docs.mapInPandas(deal, "lang string, source string, terms array<string>, slice int")
+def _as_rows(lang: str, source: str, used: Counter, held: Counter) -> pd.DataFrame:
+    found = pd.DataFrame({"term": list(used), "n": list(used.values()), "documents": [held[term] for term in used]})
+    return found.assign(lang=lang, source=source)
 
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``lang, source, term, n``: occurrences of each language's vocabulary in each of its sources.
 
-    A language's vocabulary is every term that ``least_documents`` of its documents hold. Terms
-    carry their language while they are counted, so one vectoriser learns all vocabularies; it
-    goes through the vocabulary in slices of bounded size, each document's terms being dealt to
-    the slices once.
+    A language's vocabulary is every term that ``least_documents`` of its documents hold, with no
+    limit to its size. It stays a table: neither the driver nor any task holds it whole.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "term-counts")
-    words = docs.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-@\[-`{-\x7F]+")).alias("term"))
-    distinct = words.agg(F.approx_count_distinct(F.struct("lang", "term"))).first()[0]
-    slices = max(1, -(-distinct // VOCABULARY))
-    _sliced_terms(docs, slices).write.partitionBy("slice").parquet(f"{folder}/terms")
-    dealt = spark.read.schema("lang string, source string, terms array<string>, slice int").parquet(f"{folder}/terms")
-    found = []
-    for i in range(slices):
-        part = dealt.where(F.col("slice") == i)
-        if part.isEmpty():
-            continue
-        vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least_documents, vocabSize=2**31 - 1)
-        model = vectoriser.fit(part)
-        vector = F.unwrap_udt("vector")
-        entries = model.transform(part).select("source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("e"))
-        sums = entries.groupBy("source", F.col("e.indices").alias("at")).agg(F.sum("e.values").cast("long").alias("n"))
-        names = spark.createDataFrame(pd.DataFrame({"at": range(len(model.vocabulary)), "name": model.vocabulary}), "at int, name string")
-        named = sums.join(names, "at").select(
-            F.substring_index("name", "\0", 1).alias("term"), "source", "n",
-            F.expr("substring(name, instr(name, '\\0') + 1)").alias("lang"),
-        )
-        found.append(write_table(named.select("lang", "source", "term", "n"), f"{folder}/counts-{i}"))
-    empty = spark.createDataFrame([], "lang string, source string, term string, n long")
-    return reduce(DataFrame.unionByName, found, empty)
+    sums = docs.mapInPandas(_sum_vectors, "lang string, source string, term string, n long, documents long")
+    # One shuffle serves both sums: a term's sources lie in one partition.
+    sums = sums.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    kept = sums.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("uses"))
+    kept = kept.where(F.col("documents") >= least_documents).select("lang", "term", F.explode("uses").alias("use"))
+    return write_table(kept.select("lang", "use.source", "term", "use.n"), run_dir(docs.sparkSession, "term-counts"))
 
 
 def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
