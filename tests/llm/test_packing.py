@@ -10,7 +10,7 @@ from wardflow.llm.packing import pack_documents, sum_of_squares
 
 TEXTS = [
     None, "", " \n\t ", "Hello,  World! It's 12.5% of naïve ÉCLAIRS...", "x" * 5_000, prose(3_000, 1), prose(40, 2), prose(40, 2),
-    "ΑΣ ΣΑΣ 東京   é <|endoftext|> 😀 tab\tand\vform\fend",
+    "ALİ! KİŞİ, İ. ΑΣ ΣΑΣ 東京   é <|endoftext|> 😀 tab\tand\vform\fend",
 ]
 
 

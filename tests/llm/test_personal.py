@@ -30,6 +30,7 @@ def test_patterns():
     spans = [(personal.KINDS[k], text[a:b]) for k, a, b in pattern_spans(text)]
     assert spans == [("email", "a.b@c-d.org"), ("ip", "1.2.3.4"), ("phone", "+49 (30) 123-4567")]
     assert [s[0] for s in pattern_spans("4111-1111 11111111, a@b.c@d.e")] == [2, 0]
+    assert pattern_spans("0" * 5_000 + ".0.0.01") == [(1, 0, 5_007)]
     assert pattern_spans("1" * 200_000 + "a" * 200_000 + "@") == []  # in linear time
 
 

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.caches import kept
 from wardflow.plans.common import write_table
 from wardflow.session import run_dir
 
@@ -49,9 +50,6 @@ class _Words(dict):
         return packed
 
 
-WORDS = _Words()
-
-
 def readings(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     """Readings of a text, each as tokens and the value in each slot (0 for a plain word).
 
@@ -61,7 +59,8 @@ def readings(text: str | None) -> list[tuple[np.ndarray, np.ndarray]]:
     EXACT     Every word and number as it is, without slots.
     SENTENCE  Like EXACT, but tokens that start or end a sentence differ from others.
     """
-    raw = np.frombuffer(b"".join(map(WORDS.__getitem__, (text or "").replace("\n", "\n ").split(" "))), dtype=np.uint64)
+    known = kept("words", _Words)
+    raw = np.frombuffer(b"".join(map(known.__getitem__, (text or "").replace("\n", "\n ").split(" "))), dtype=np.uint64)
     before = np.concatenate([[np.uint64(CLOSING)], raw[:-1]]) if len(raw) else raw
     number = raw & np.uint64(NUMBER) > 0
     unit = (raw & np.uint64(UNIT) > 0) & (before & np.uint64(NUMBER) > 0)

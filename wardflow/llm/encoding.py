@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from wardflow.llm.caches import kept
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONGEST_KEPT, MOST_KEPT = 40, 1_000_000
 
@@ -38,7 +40,7 @@ class WordTable(dict):
         if (low := word.lower()).isalpha() and "\u03a3" not in word and is_normalized("NFC", low):
             # One run of letters: only the merges remain to be done. (Sigma's lower case depends on its place.)
             ids = [t.id for t in self.tokenizer.model.tokenize(low.translate(LETTERS))]
-        elif word[-1] in ".,;:!?" and word[:-1].isalpha():
+        elif word[-1] in ".,;:!?" and word[:-1].lower().isalpha():
             return self._keep(word, self[word[:-1]] + self[word[-1]])
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -55,9 +57,6 @@ class WordTable(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-_TABLES: dict[int, WordTable] = {}
-
-
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file (a few MB, whatever the corpus size) to the executors.
 
@@ -69,8 +68,4 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 def word_table(shared: Broadcast) -> WordTable:
     """This worker's table for a shared tokenizer, kept between tasks."""
-    key = hash(shared.value)
-    if key not in _TABLES:
-        _TABLES.clear()
-        _TABLES[key] = WordTable(Tokenizer.from_str(shared.value))
-    return _TABLES[key]
+    return kept(("tokenizer", hash(shared.value)), lambda: WordTable(Tokenizer.from_str(shared.value)))

@@ -11,12 +11,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.caches import drop_caches
 from wardflow.llm.tagger import Tagger, fit_tagger
 
 KINDS = ("email", "ip", "card", "phone")
-MARK = "[0-9@]"  # every kind holds at least one of these characters
+MARK = "[0-9@]| dot "  # every kind holds at least one of these
 SAMPLE_PLACES = 3_000  # places with personal data, and as many without, that the tagger learns from
 WINDOW, STEP = 192, 128
+BLOCK = 128  # windows that the tagger reads at once, in some 25 MB
 Span = tuple[int, int, int]  # kind, start, stop
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -36,10 +38,10 @@ def plausible(kind: int, text: str) -> bool:
     """Whether the digits and parts of a span can be what its kind says, however they are separated."""
     digits = re.sub("[^0-9]", "", text)
     if kind == 0:
-        return bool(re.fullmatch(r"[^@]*[A-Za-z0-9][^@]*@[^@]*[A-Za-z0-9][^@]*", text))
+        return bool(re.fullmatch(r"[^@]*[A-Za-z0-9][^@]*(?:@| at )[^@]*[A-Za-z0-9][^@]*", text))
     if kind == 1:
         parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in parts)
     if kind == 2:
         return 12 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15
@@ -66,7 +68,7 @@ def pattern_spans(text: str) -> list[Span]:
 def respell(kind: int, text: str, choice: int) -> str:
     """Another way people write the same data, which the patterns do not match."""
     if kind == 0:
-        return text.replace("@", (" @ ", "(@)", " [@] ")[choice % 3])
+        return text.replace("@", (" @ ", "(@)", " [@] ")[choice % 4]) if choice % 4 < 3 else text.replace("@", " at ").replace(".", " dot ")
     if kind == 1:
         return text.replace(".", (" . ", "[.]", ",")[choice % 3])
     if kind == 2:
@@ -130,8 +132,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in whole texts, read through overlapping windows.
 
     Each character takes its label from the window in which it lies furthest from an edge, and
-    spans are read from the labels of the whole text. Windows without a digit or @ are not
-    read, since a span without either is never plausible.
+    spans are read from the labels of the whole text. Windows without a digit, an @ or a spelled
+    out dot are not read, since a span without any is never plausible.
     """
     places = []
     for row, text in enumerate(texts):
@@ -141,8 +143,8 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         places += [(row, int(k) * STEP) for k in numbers]
     labels = {row: np.zeros(len(texts[row]), np.int8) for row, _ in places}
     edge = (WINDOW - STEP) // 2
-    for at in range(0, len(places), 1024):
-        some = places[at : at + 1024]
+    for at in range(0, len(places), BLOCK):
+        some = places[at : at + BLOCK]
         for (row, start), found in zip(some, tagger.labels([texts[row][start : start + WINDOW] for row, start in some])):
             skip = edge if start else 0
             stop = len(found) if start + WINDOW >= len(texts[row]) else STEP + edge
@@ -152,6 +154,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 def all_spans(texts: list[str], tagger: Tagger | None) -> Iterator[tuple[list[Span], list[Span]]]:
     """Per text, the spans of the patterns and those that the tagger adds beside them."""
+    drop_caches()
     for text, tagged in zip(texts, tagged_spans(texts, tagger) if tagger else [[]] * len(texts)):
         base = pattern_spans(text)
         added = [s for s in tagged if plausible(s[0], text[s[1] : s[2]]) and all(s[2] <= a or s[1] >= b for _, a, b in base)]
