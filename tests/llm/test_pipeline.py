@@ -32,3 +32,23 @@ def test_leaks_go(spark, tmp_path):
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, f"{prose(40, 2)} {question}"), (None, question), (2, prose(90, 3)), (None, None)], "doc_id long, text string")
     assert [r.doc_id for r in pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).orderBy("doc_id").collect()] == [None, 2]
+
+
+def test_texts_that_share_an_id_and_columns_of_the_caller_stay(spark, tmp_path):
+    spark.createDataFrame([(1, prose(30, 1))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i // 3, sentence("aa" if i % 2 else "bb", i, 200), "aa" if i % 2 else "bb", 42.0, "own") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, component_id string")
+    for _, stage in pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(tuple(r) for r in docs.collect()) == sorted(rows)
+
+
+def test_whole_run_packs_what_is_left(spark, tmp_path):
+    spark.createDataFrame([(1, prose(30, 1))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, sentence("aa" if i % 2 else "bb", i % 50, 200), "aa" if i % 2 else "bb") for i in range(60)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in pipeline.run(spark, str(tmp_path)).collect()} == set(range(50))
+    (tmp_path / "none").mkdir()
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/none/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
+    assert pipeline.run(spark, f"{tmp_path}/none").count() == 0
