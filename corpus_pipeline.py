@@ -7,7 +7,7 @@ shared folder, so that a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import contamination, language, packing, personal, simhash
@@ -17,10 +17,9 @@ from wardflow.session import run_dir
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """Add a key, and tell its name: the doc_id, or for rows without one a large number made from the row."""
-    made: Column = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2).bitwiseOR(F.lit(1 << 62))
+    """Add a key made from id and text, and tell its name: texts that share an id stay apart."""
     key = free_name(docs)
-    return docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), made)), key
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def _as_input(keyed: DataFrame, key: str) -> DataFrame:
@@ -35,14 +34,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language.fit_languages(docs)
     if not model.languages:
         return docs
-    return language.with_language(docs, model).where("not rejected").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # so that no column of the documents is replaced
+    return language.with_language(rows, model).where("not rejected").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
     keyed, key = _keyed(docs)
-    groups = simhash.near_duplicates(_as_input(keyed, key))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    groups = simhash.near_duplicates(_as_input(keyed, key)).select(F.col("doc_id").alias(key), "component_id").distinct()
+    members = keyed.select(key, "doc_id").join(groups, key)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key].alias(key))
     return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
