@@ -1,3 +1,5 @@
+import gzip
+
 import duckdb
 import pytest
 from pyspark.ml.classification import LinearSVC, NaiveBayes
@@ -7,9 +9,12 @@ from wardflow.operators import features as fx
 from wardflow.operators.metrics import approx_roc_auc, roc_auc, roc_curve
 from wardflow.operators.utilization import COUNT_COLUMNS, attach_previous_counts
 from wardflow.plans import cohort as cohort_jobs
+from wardflow.plans import events as event_jobs
+from wardflow.plans import features as feature_jobs
 from wardflow.plans import models as model_jobs
 from wardflow.plans.study import write_model_report
-from wardflow.sources.tables import read_table
+from wardflow.sources.tables import NULL_TOKENS, read_table
+from wardflow.streaming import lab_counts, labels
 
 TABLES = ["admissions", "patients", "diagnoses_icd", "procedures_icd", "prescriptions", "labevents", "comorbidity_codes"]
 
@@ -86,3 +91,38 @@ def test_own_estimators_and_earlier_results(spark, sf001, tmp_path):
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1", "odd"])
 def test_decision_tree_ranks_better_than_chance(spark, name):
     assert roc_auc(model_jobs.decision_tree_readmission(spark, data_root(name))).first().auc > 0.6
+
+
+def test_csv_text_is_read_as_it_was_written(spark, tmp_path):
+    kept = [" NA ", "042", 'says "no", then\nleaves\r\n  early', "na", "Null", "\\N", "a\\", "é,;'", "-", "0", "#"]
+    rows = [f'{i},"{text.replace(chr(34), chr(34) * 2)}",x\n' for i, text in enumerate([*kept, *NULL_TOKENS])]
+    rows += [f"{100 + i},{text},x\n" for i, text in enumerate(NULL_TOKENS)]
+    with gzip.open(tmp_path / "diagnoses_icd.csv.gz", "wt", encoding="utf-8", newline="") as f:
+        f.write("hadm_id,icd_code,extra\n" + "".join(rows))
+    found = dict(read_table(spark, str(tmp_path), "diagnoses_icd", ["hadm_id", "icd_code"]).collect())
+    assert [found[i] for i in range(len(kept))] == kept
+    assert len(found) == len(kept) + 2 * len(NULL_TOKENS) == sum(v is None for v in found.values()) + len(kept)
+
+
+def test_a_time_that_cannot_be_read_fails(spark, tmp_path):
+    (tmp_path / "admissions.csv").write_text("hadm_id,admittime\n1,2130-01-02 03:04:05.000006\n2,soon\n")
+    times = read_table(spark, str(tmp_path), "admissions", ["admittime", "hadm_id"])
+    assert times.where("hadm_id = 1").first().admittime.microsecond == 6
+    with pytest.raises(Exception, match="admissions.admittime can't be read"):
+        times.collect()
+
+
+def test_results_outlive_a_rebuild(spark, tmp_path):
+    copy_as_csv(data_root("sf0.001"), tmp_path)
+    staged = cohort_jobs.load_patients(spark, str(tmp_path))
+    split = feature_jobs.holdout_split(spark, str(tmp_path))
+    assert cohort_jobs.build_cohort(spark, str(tmp_path)).count() == split.count() and staged.count() > 0
+
+
+def test_streams_follow_a_replaced_file(spark, tmp_path):
+    for rows in (40, 90):
+        for name in ("labevents", "admissions"):
+            duckdb.sql(f"COPY (SELECT * FROM '{data_root('sf0.001')}/{name}.parquet' LIMIT {rows}) TO '{tmp_path}/{name}.parquet'")
+        labs = lab_counts.stream_abnormal_lab_counts(spark, str(tmp_path))
+        assert sorted(labs.collect()) == sorted(event_jobs.abnormal_lab_counts(spark, str(tmp_path)).collect())
+        assert labels.stream_readmission_labels(spark, str(tmp_path)).count() == min(rows, spark.read.parquet(f"{tmp_path}/admissions.parquet").count())

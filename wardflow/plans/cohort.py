@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import cohort as co
 from wardflow.operators.episodes import exclude_deaths, readmission_labels
-from wardflow.plans.common import SQL_LABELS_CTE, output_path, rate, stays, write_table
+from wardflow.plans.common import SQL_LABELS_CTE, output_path, rate, runs_path, stays, write_table
 from wardflow.plans.comorbidity import SQL_COMORBIDITY_CTE
 from wardflow.plans.common import SQL_STAY_FEATURES_CTE
 from wardflow.plans.events import SQL_STAY_EVENT_COUNTS_CTE
 from wardflow.sources.staging import STUDY_TABLES, stage_all, stage_table, study_table
-from wardflow.sources.tables import input_state, path_exists, read_table
+from wardflow.sources.tables import input_state, newest_run, read_table
 
 
 def load_admissions(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +76,7 @@ UNION ALL SELECT 'labevents', count(*), count(hadm_id) FROM labevents
 """
 
 
-def cohort_from_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> DataFrame:
-    codes = read_table(spark, root, "comorbidity_codes")
+def cohort_from_tables(codes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return co.build_cohort(
         tables["admissions"], tables["patients"], tables["diagnoses_icd"], codes,
         tables["procedures_icd"], tables["prescriptions"], tables["labevents"],
@@ -87,18 +86,27 @@ def cohort_from_tables(spark: SparkSession, root: str, tables: dict[str, DataFra
 def cohort_plan(spark: SparkSession, root: str) -> DataFrame:
     """The cohort as a lazy plan straight from the input tables (nothing written)."""
     tables = {name: study_table(spark, root, name) for name in STUDY_TABLES}
-    return cohort_from_tables(spark, root, tables)
+    return cohort_from_tables(read_table(spark, root, "comorbidity_codes"), tables)
 
 
 def build_cohort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stage the six inputs, build the cohort, write it (replacing an earlier run), read it back."""
-    out = out or _cohort_path(spark, root)
-    return write_table(cohort_from_tables(spark, root, stage_all(spark, root)), out)
+    """Stage the six inputs, build the cohort, write it and read it back.
+
+    The new table takes the place of earlier ones for all later jobs; results that still read an
+    earlier one stay readable.
+    """
+    out = out or output_path(spark, root, _cohort_name(spark, root))
+    return write_table(cohort_from_tables(read_table(spark, root, "comorbidity_codes"), stage_all(spark, root)), out)
+
+
+def cohort_from_exports(spark: SparkSession, exports: str, codes: DataFrame) -> DataFrame:
+    """The cohort of a folder of gzip CSV exports, with the comorbidity code table given apart."""
+    return write_table(cohort_from_tables(codes, stage_all(spark, exports)), output_path(spark, exports, "cohort-from-exports"))
 
 
-def _cohort_path(spark: SparkSession, root: str) -> str:
-    """Where the cohort of ``root``'s present files is kept; other files have another place."""
-    return output_path(spark, root, f"cohort-{input_state(spark, root, [*STUDY_TABLES, 'comorbidity_codes'])}")
+def _cohort_name(spark: SparkSession, root: str) -> str:
+    """Name of the cohort of ``root``'s present files; other files give another."""
+    return f"cohort-{input_state(spark, root, [*STUDY_TABLES, 'comorbidity_codes'])}"
 
 
 def cohort_table(spark: SparkSession, root: str) -> DataFrame:
@@ -107,10 +115,8 @@ def cohort_table(spark: SparkSession, root: str) -> DataFrame:
     Jobs downstream of the cohort (features, splits, metrics, models) start from this table
     instead of re-deriving the cohort from the raw inputs in every action.
     """
-    path = _cohort_path(spark, root)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return build_cohort(spark, root)
+    path = newest_run(spark, runs_path(spark, root, _cohort_name(spark, root)))
+    return spark.read.parquet(path) if path else build_cohort(spark, root)
 
 
 _PROFILE_SELECT = ", ".join(f"p.{c}" for c in co.PROFILE_COLUMNS)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.session import run_name, shared_dir
 from wardflow.sources.tables import STUDY_COLUMNS, read_table
 
 
@@ -71,9 +75,6 @@ def code_version() -> str:
     """Fingerprint of this library's source: derived tables written by one version are never
     read back by another."""
     if not _CODE_VERSION:
-        import hashlib
-        import pathlib
-
         h = hashlib.md5()
         pkg = pathlib.Path(__file__).resolve().parent.parent
         for f in sorted(pkg.rglob("*.py")):
@@ -83,14 +84,18 @@ def code_version() -> str:
 
 
 def output_path(spark: SparkSession, root: str, name: str, base: str | None = None) -> str:
-    """Where job ``name`` writes its table for the input folder ``root`` (stable across reruns
-    of the same library version)."""
-    import hashlib
-
-    from wardflow.session import shared_dir
+    """Where job ``name`` writes its table for the input folder ``root``.
 
+    Each call names a new folder, so results of earlier runs stay readable; only a ``base`` of
+    the caller's own is written over.
+    """
     if base:
         return f"{base.rstrip('/')}/{name}"
+    return f"{runs_path(spark, root, name)}/{run_name()}"
+
+
+def runs_path(spark: SparkSession, root: str, name: str) -> str:
+    """The folder that holds all runs of job ``name`` for ``root`` by this library version."""
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
     return shared_dir(spark, "tables", tag, code_version(), name)
 

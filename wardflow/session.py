@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return shared_dir(spark, job, uuid.uuid4().hex[:12])
 
 
+def run_name() -> str:
+    """A new folder name; later runs have names that sort later."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def local_session(checkpoint_dir: str, partitions: int = 8, cpus: str = "*") -> SparkSession:
     """A local session with the settings the library expects (UI off, AQE on)."""
     os.makedirs(checkpoint_dir, exist_ok=True)

@@ -20,7 +20,7 @@ def study_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, root: str, name: str, base: str | None = None) -> DataFrame:
-    """Write the pruned table to its staging folder (replacing an earlier copy); read it back."""
+    """Write the pruned table to its staging folder ; read it back."""
     path = staged_path(spark, root, name, base)
     study_table(spark, root, name).write.mode("overwrite").parquet(path)
     schema = HOSP_SCHEMAS[name]

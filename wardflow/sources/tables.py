@@ -3,7 +3,7 @@
 Tables live in one folder as ``<name>.parquet`` (file or folder), ``<name>.csv.gz`` or
 ``<name>.csv``. Columns are always taken by *name* and cast to the declared type, never by
 position, so extra or reordered source columns do not matter. CSV is read as text first
-(so ``042`` stays ``042``), null tokens become NULL, then values are cast.
+(so ``042`` stays ``042``), fields that mean "missing" become NULL, then values are cast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.session import shared_dir
+from wardflow.session import run_name, shared_dir
 
 _L, _I, _S, _D, _TS, _DT = (
     T.LongType(),
@@ -82,8 +82,11 @@ STUDY_COLUMNS: dict[str, tuple[list[str], list[str]]] = {
     "labevents": (["hadm_id", "flag"], ["hadm_id"]),
 }
 
-# Text tokens that mean "missing" in CSV exports.
-NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"]
+# Fields of CSV exports that mean "missing", quoted or not.
+NULL_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -92,6 +95,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
+def newest_run(spark: SparkSession, folder: str) -> str | None:
+    """The completely written run of a job that was started last, None without any."""
+    if not path_exists(spark, folder):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    runs = sorted((f"{folder}/{status.getPath().getName()}" for status in found), reverse=True)
+    return next((run for run in runs if path_exists(spark, f"{run}/_SUCCESS")), None)
+
+
 def _locate(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     base = root.rstrip("/")
     for ext, fmt in ((".parquet", "parquet"), (".csv.gz", "csv"), (".csv", "csv")):
@@ -114,9 +127,12 @@ def read_table(
     name: str,
     columns: list[str] | None = None,
     schema: T.StructType | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
-    """Read table ``name`` under ``root``, selecting ``columns`` by name with declared types."""
+    """Read table ``name`` under ``root``, selecting ``columns`` by name with declared types.
+
+    CSV text stays as it is, line breaks inside quotes included, unless the whole field means
+    "missing". A field that its declared type can't hold fails the job.
+    """
     schema = schema or HOSP_SCHEMAS.get(name)
     path, fmt = _locate(spark, root, name)
     if fmt == "parquet":
@@ -125,7 +141,7 @@ def read_table(
         df = (
             spark.read.option("header", True)
             .option("escape", '"')
-            .option("multiLine", multiline)
+            .option("multiLine", True)
             .option("inferSchema", False)
             .csv(path)
         )
@@ -141,14 +157,16 @@ def read_table(
             raise ValueError(f"table {name} at {path} has no column {c}")
         src = F.col(c)
         if fmt == "csv":
-            src = F.when(F.trim(src).isin(NULL_TOKENS), F.lit(None)).otherwise(src)
+            src = F.when(src.isin(NULL_TOKENS), F.lit(None)).otherwise(src)
+            unread = F.raise_error(F.concat(F.lit(f"{name}.{c} can't be read as {t.simpleString()}: "), src))
+            src = F.when(src.isNull() | src.try_cast(t).isNotNull(), src.try_cast(t)).otherwise(unread.cast(t))
         cols.append(src.cast(t).alias(c))
     return df.select(*cols)
 
 
 def staged_path(spark: SparkSession, root: str, name: str, base: str | None = None) -> str:
-    """Where the staged copy of ``name`` from ``root`` lives (stable across reruns)."""
+    """Where a new staged copy of ``name`` from ``root`` goes; earlier copies stay readable."""
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
     if base:
         return f"{base.rstrip('/')}/{name}"
-    return shared_dir(spark, "staged", tag, name)
+    return shared_dir(spark, "staged", tag, name, run_name())

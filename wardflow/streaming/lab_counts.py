@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators.utilization import ABNORMAL_FLAG
-from wardflow.plans.common import code_version
-from wardflow.session import shared_dir
+from wardflow.plans.common import runs_path
+from wardflow.sources.tables import input_state
 from wardflow.streaming.upserts import current, stream_source, write_batch
 
 LAB_STREAM_SCHEMA = T.StructType([
@@ -32,7 +32,9 @@ def start(
 ):
     """Start the stream over the Parquet files at ``source``; returns the StreamingQuery."""
     # One running count per stay lives in the state store; RocksDB keeps it off-heap.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, STATE_STORE)
     reader = spark.readStream.schema(LAB_STREAM_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -48,7 +50,10 @@ def start(
         .foreachBatch(lambda df, bid: write_batch(df, f"{result_dir}/log", bid))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    try:
+        return writer.start()
+    finally:  # the stream keeps the setting it started with
+        spark.conf.set(setting, before) if before else spark.conf.unset(setting)
 
 
 def result(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -58,10 +63,7 @@ def result(spark: SparkSession, result_dir: str) -> DataFrame:
 
 def stream_abnormal_lab_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over ``root``'s lab table until it has caught up; return the counts."""
-    import hashlib
-
-    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "streams", tag, code_version(), "abnormal_lab_counts")
+    base = runs_path(spark, root, f"stream-abnormal_lab_counts-{input_state(spark, root, ['labevents'])}")
     q = start(spark, f"{root.rstrip('/')}/labevents.parquet", f"{base}/result", f"{base}/checkpoint")
     q.awaitTermination()
     return result(spark, f"{base}/result")

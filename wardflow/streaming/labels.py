@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators.episodes import readmission_labels
-from wardflow.plans.common import code_version
-from wardflow.session import shared_dir
+from wardflow.plans.common import runs_path
+from wardflow.sources.tables import input_state
 from wardflow.streaming.upserts import current, stream_source, write_batch
 
 STAY_STREAM_SCHEMA = T.StructType([
@@ -60,10 +60,7 @@ def result(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_readmission_labels(spark: SparkSession, root: str) -> DataFrame:
     """Run the stream over ``root``'s stays until it has caught up; return the labels."""
-    import hashlib
-
-    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    base = shared_dir(spark, "streams", tag, code_version(), "readmission_labels")
+    base = runs_path(spark, root, f"stream-readmission_labels-{input_state(spark, root, ['admissions'])}")
     q = start(spark, f"{root.rstrip('/')}/admissions.parquet", f"{base}/store", f"{base}/checkpoint")
     q.awaitTermination()
     return result(spark, f"{base}/store")
