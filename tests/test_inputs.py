@@ -2,7 +2,6 @@ import gzip
 
 import duckdb
 import pytest
-from pyspark.ml.classification import LinearSVC, NaiveBayes
 
 from tests.conftest import data_root
 from wardflow.operators import features as fx
@@ -77,12 +76,9 @@ def test_metrics_of_no_rows_and_with_an_outlier(spark):
     assert approx_roc_auc(spark.createDataFrame(rows, schema)).first()[0] > 0.99
 
 
-def test_own_estimators_and_earlier_results(spark, sf001, tmp_path):
+def test_report_of_an_earlier_result(spark, sf001, tmp_path):
     tree = model_jobs.decision_tree_readmission(spark, sf001)
-    svm = model_jobs.train_and_score(spark, sf001, LinearSVC(maxIter=5), test_fraction=0.5, seed=3)
-    assert abs(svm.count() - 2.5 * tree.count()) < 3  # the tree's rows are still readable
-    with pytest.raises(Exception):
-        model_jobs.train_and_score(spark, sf001, NaiveBayes()).count()  # it takes no negative features
+    model_jobs.decision_tree_readmission(spark, sf001)
     write_model_report(tree, str(tmp_path), "tree")
     assert spark.read.parquet(f"{tmp_path}/roc_curve").count() == roc_curve(tree).count()
     assert spark.read.text(f"{tmp_path}/metrics.txt").where("value like 'ROC-AUC: 0.%'").count() == 1

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.time import seconds_between
-from wardflow.operators.stats import exact_quantiles
+from wardflow.functions.time import day_bucket, seconds_between
+from wardflow.operators.sequence import ordered_neighbours
+from wardflow.operators.stats import exact_median, exact_quantiles
 from wardflow.operators.utilization import ABNORMAL_FLAG
 
 # A result counts as late when it is stored more than this many hours after the draw.
@@ -110,3 +111,38 @@ def abnormal_before_discharge(
     return stays.select("hadm_id", "subject_id").join(late, "hadm_id", "left").select(
         "hadm_id", "subject_id", F.coalesce(F.col("abnormal_labs_last_day"), F.lit(0)).cast("bigint").alias("abnormal_labs_last_day")
     )
+
+
+def stay_values(labs: DataFrame) -> DataFrame:
+    """Per stay and analyte: count, first, last, least and greatest numeric result, and how many lie out of range.
+
+    Copies of a result count once. A bound of the normal range that is missing rules nothing out.
+    """
+    known = labs.where(F.col("hadm_id").isNotNull() & F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
+    low, high = F.col("ref_range_lower"), F.col("ref_range_upper")
+    outside = (~F.isnan(low) & (F.col("valuenum") < low)) | (~F.isnan(high) & (F.col("valuenum") > high))
+    at = F.struct("charttime", "labevent_id", "valuenum")
+    return dedupe_labevents(known).groupBy("hadm_id", "itemid").agg(
+        F.count("*").alias("results"), F.min(at)["valuenum"].alias("first_value"), F.max(at)["valuenum"].alias("last_value"),
+        F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"), F.count_if(outside).alias("out_of_range"),
+    )
+
+
+def repeat_intervals(labs: DataFrame) -> DataFrame:
+    """``itemid, hours`` for every draw of an analyte in a stay: the time to its next draw there, NULL after the last.
+
+    Results of one time, copies included, are one draw.
+    """
+    draws = labs.where("hadm_id is not null").select("itemid", "subject_id", "hadm_id", "charttime").distinct()
+    timed = ordered_neighbours(
+        draws, ["itemid", "subject_id", "hadm_id"], ["charttime"], bucket=day_bucket("charttime", 30), nxt={"next_time": "charttime"}
+    )
+    return timed.select("itemid", (seconds_between("charttime", "next_time") / 3600).cast("double").alias("hours"))
+
+
+def intervals_by_item(timed: DataFrame, items: DataFrame) -> DataFrame:
+    """Per analyte of ``repeat_intervals`` rows: draws, intervals and their exact median in hours."""
+    counts = timed.groupBy("itemid").agg(F.count("*").alias("draws"), F.count("hours").alias("intervals"))
+    medians = exact_median(timed, ["itemid"], "hours").withColumnRenamed("median", "median_hours")
+    found = counts.join(medians, "itemid").join(items.select("itemid", "label"), "itemid", "left")
+    return found.select("itemid", "label", "draws", "intervals", "median_hours")

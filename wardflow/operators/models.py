@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -104,18 +103,6 @@ def probability_predictions(model, test: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(data: ModelData, estimator: Estimator) -> DataFrame:
-    """Fit any MLlib classifier on the training rows and score the test rows.
-
-    The estimator reads the columns ``features``, ``label`` and, if it is told to, ``weight``.
-    ``score`` is the positive class's probability, or the margin of a model without one.
-    """
-    model = estimator.fit(data.train)
-    if model.hasParam("probabilityCol"):
-        return probability_predictions(model, data.test)
-    return margin_predictions(model, data.test)
-
-
 def margin_predictions(model, test: DataFrame) -> DataFrame:
     """``score`` = signed margin; ``prediction`` = 1 only when it is positive."""
     margin = vector_to_array("rawPrediction")[1]
@@ -249,6 +236,15 @@ def calibrated_svm(
     )
 
 
+def boosted_trees_classifier(
+    rounds: int = 200, learning_rate: float = 0.1, max_depth: int = 4, seed: int = 42, max_bins: int = 128, label: str = "label"
+) -> GBTClassifier:
+    return GBTClassifier(
+        featuresCol="features", labelCol=label, weightCol="weight", maxIter=rounds, stepSize=learning_rate,
+        maxDepth=max_depth, seed=seed, lossType="logistic", maxBins=max_bins, checkpointInterval=10, cacheNodeIds=True,
+    )
+
+
 def boosted_trees(
     data: ModelData, rounds: int = 200, learning_rate: float = 0.1, max_depth: int = 4, seed: int = 42,
     max_bins: int = 128,
@@ -256,11 +252,7 @@ def boosted_trees(
     """Log-loss gradient boosting; positives weighted by negatives / positives, negatives by 1."""
     ratio = data.ratio or 1.0
     train = data.train.withColumn("weight", F.when(F.col("label") == 1, F.lit(ratio)).otherwise(F.lit(1.0)))
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label_d", weightCol="weight", maxIter=rounds, stepSize=learning_rate,
-        maxDepth=max_depth, seed=seed, lossType="logistic", maxBins=max_bins, checkpointInterval=10,
-        cacheNodeIds=True,
-    )
+    gbt = boosted_trees_classifier(rounds, learning_rate, max_depth, seed, max_bins, label="label_d")
     return probability_predictions(gbt.fit(_with_label_double(train)), data.test)
 
 

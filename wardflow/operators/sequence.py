@@ -132,6 +132,18 @@ def ordered_neighbours(
     return joined.select(*out_cols)
 
 
+def next_in_circle(
+    df: DataFrame, entity: Sequence[str], order: Sequence[str], bucket: Column, source: str, out: str
+) -> DataFrame:
+    """Add ``out``, the next row's ``source`` in each entity's sequence; the last row gets the first one's.
+
+    ``source`` must not be NULL.
+    """
+    first = df.groupBy(*entity).agg(F.min(F.struct(*order, source))[source].alias("__first"))
+    rows = ordered_neighbours(df, entity, order, bucket, nxt={out: source}).join(first, list(entity))
+    return rows.withColumn(out, F.coalesce(out, "__first")).drop("__first")
+
+
 def hash_bucket(key: Column, bits: int = 10) -> Column:
     """Top ``bits`` bits of a 64-bit hash as a bucket; non-decreasing in the hash value."""
     return F.shiftright(key, 64 - bits)

@@ -45,11 +45,7 @@ def exact_quantiles(
     then go through value buckets: no task ranks a whole group, however large. A group with
     NULL values only has NULL quantiles.
     """
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__rows"), F.count(value).alias("__known"))
-    running = ordered_neighbours(
-        with_value_bucket(counts, value, buckets), entity=group, order=[value], bucket=F.col("__b"),
-        running={"__upto": "__known"}, running_totals=True,
-    )
+    running = _running_counts(df, group, value, buckets)
 
     def quantile(share: float) -> Column:
         rank = F.ceil(F.lit(float(share)).cast("decimal(12,9)") * F.col("__upto_total"))
@@ -58,3 +54,19 @@ def exact_quantiles(
     return running.groupBy(*group).agg(
         F.sum("__rows").alias("stays"), *[quantile(share).alias(name) for name, share in quantiles.items()]
     )
+
+
+def exact_median(df: DataFrame, group: Sequence[str], value: str, buckets: int = 1000) -> DataFrame:
+    """Per group ``median``: the middle value, or the mean of the two middle ones; NULL without values."""
+    upto, half = F.col("__upto"), F.col("__upto_total") / 2
+    lower, upper = (F.min(F.when(reached, F.col(value))) for reached in (upto >= half, upto > half))
+    return _running_counts(df, group, value, buckets).groupBy(*group).agg(((lower + upper) / 2).alias("median"))
+
+
+def _running_counts(df: DataFrame, group: Sequence[str], value: str, buckets: int) -> DataFrame:
+    """Each distinct value of each group with its rows and the known values up to it and in all."""
+    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__rows"), F.count(value).alias("__known"))
+    return ordered_neighbours(
+        with_value_bucket(counts, value, buckets), entity=group, order=[value], bucket=F.col("__b"),
+        running={"__upto": "__known"}, running_totals=True,
+    )

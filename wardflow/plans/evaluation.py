@@ -34,7 +34,7 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    """AUC from a 10,000-bin score histogram."""
+    """AUC from a histogram of 2,000 score bins."""
     return mx.approx_roc_auc(_preds(spark, root))
 
 
