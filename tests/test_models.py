@@ -4,9 +4,11 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.conftest import data_root
 from wardflow.operators import knn
 from wardflow.operators import metrics as mx
 from wardflow.operators import models as ml
+from wardflow.plans.models import model_data
 
 
 def _planted(spark, n_train=600, n_test=200, dims=6, seed=1, shuffle_labels=False):
@@ -95,6 +97,13 @@ def test_exact_knn_matches_brute_force(spark, planted):
         assert abs(got.loc[i, "score"] - want) < 1e-9
 
 
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_exact_search_returns_few_rows_beyond_the_nearest(spark, name):
+    data = model_data(spark, data_root(name))
+    tests = data.test.count()
+    assert 51 * tests <= knn.exact_candidates(data, 51).count() <= 75 * tests
+
+
 def test_approx_knn_always_has_enough_voters(spark, planted):
     data, _, _ = planted
     whole = knn.approx_knn(data, k=600, candidates=1, cell_rows=30).toPandas().set_index("hadm_id").score.sort_index()

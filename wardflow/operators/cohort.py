@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.comorbidity import PROFILE_COLUMNS, comorbidity_profile
 from wardflow.operators.episodes import STAY_FEATURE_COLUMNS, exclude_deaths, stay_features
-from wardflow.operators.utilization import COUNT_COLUMNS, attach_previous_counts, stay_event_counts
+from wardflow.operators.utilization import COUNT_COLUMNS, attach_previous_counts, event_counts
 
 COHORT_COLUMNS = (
     STAY_FEATURE_COLUMNS
@@ -36,19 +36,12 @@ def build_cohort(
     prescriptions: DataFrame,
     labs: DataFrame,
 ) -> DataFrame:
-    """One plan: two sequence passes over the stays (labels plus previous-stay id over all
-    stays; history over survivors), then key joins of demographics, the stay's own
-    comorbidity profile and the previous stay's event counts."""
+    """One plan: one sequence pass over the stays (labels, previous stay and history), then
+    key joins of demographics, the stay's own comorbidity profile and the previous stay's
+    event counts."""
     features = stay_features(stays, with_previous_stay=True)
-    demo = attach_demographics(features, patients)
-    profile = comorbidity_profile(diagnoses, codes)
-    counts = stay_event_counts(stays, procedures, prescriptions, labs)
-    history = attach_previous_counts(features.select("hadm_id", "prev_hadm_id"), counts)
-    return (
-        demo.join(profile, "hadm_id", "left")
-        .join(history, "hadm_id", "left")
-        .select(*COHORT_COLUMNS)
-    )
+    profiled = attach_demographics(features, patients).join(comorbidity_profile(diagnoses, codes), "hadm_id", "left")
+    return attach_previous_counts(profiled, event_counts(procedures, prescriptions, labs)).select(*COHORT_COLUMNS)
 
 
 def surviving_demographics(stays: DataFrame, patients: DataFrame) -> DataFrame:

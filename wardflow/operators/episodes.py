@@ -2,12 +2,14 @@
 
 Stays of one patient are ordered by ``admittime`` then ``hadm_id``. Labels look at the
 next stay over *all* stays (a readmission that ends in death still marks the stay before
-it); history features look back over *surviving* stays only. The two are separate
-sequence passes on purpose: their "previous stay" can differ.
+it); history features look back over *surviving* stays only, so the "previous stay" of the
+two can differ.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ def readmission_labels(
     horizon_days: int = READMISSION_HORIZON_DAYS,
     bucket_days: int = BUCKET_DAYS,
     with_previous_stay: bool = False,
+    **sequence: Mapping[str, str],
 ) -> DataFrame:
     """Add ``next_admittime``, ``days_to_next`` and ``readmitted_30`` to every stay.
 
@@ -38,6 +41,7 @@ def readmission_labels(
     gets ``readmitted_30 = 0`` (never NULL). With ``with_previous_stay`` the same pass also
     adds ``prev_hadm_id``, the previous stay over all stays, so per-stay values of the
     previous stay can later be attached by a key join instead of another sequence pass.
+    ``sequence`` names further columns that :func:`ordered_neighbours` adds in this pass.
     """
     labelled = ordered_neighbours(
         stays,
@@ -46,6 +50,7 @@ def readmission_labels(
         bucket=stay_bucket(bucket_days),
         nxt={"next_admittime": "admittime"},
         prev={"prev_hadm_id": "hadm_id"} if with_previous_stay else None,
+        **sequence,
     )
     days = whole_days("dischtime", "next_admittime")
     return labelled.withColumn("days_to_next", days).withColumn(
@@ -95,20 +100,21 @@ STAY_FEATURE_COLUMNS = STAY_FEATURE_SOURCE + [
 def stay_features(stays: DataFrame, bucket_days: int = BUCKET_DAYS, with_previous_stay: bool = False) -> DataFrame:
     """Label all stays, drop deaths, then add length and history over the survivors.
 
-    The label pass (all stays) and the history pass (survivors) both read the stays
-    directly and are joined by ``hadm_id``; neither pass is nested in the other.
+    One sequence pass over all stays gives both: the next stay whatever its end, and the
+    nearest earlier stay that the patient survived.
     """
-    base = stays.select(*STAY_FEATURE_SOURCE)
-    labels = readmission_labels(
-        base.select("hadm_id", "subject_id", "admittime", "dischtime"),
-        bucket_days=bucket_days, with_previous_stay=with_previous_stay,
+    survived = ~F.col("discharge_location").eqNullSafe(F.lit(DEATH_LOCATION))
+    rows = with_length(stays.select(*STAY_FEATURE_SOURCE)).withColumn("__survived", survived.cast("bigint"))
+    rows = rows.withColumn("__stay", F.when(survived, F.struct("length", "admittime")))
+    labelled = readmission_labels(
+        rows, bucket_days=bucket_days, with_previous_stay=with_previous_stay,
+        running={"__survived_upto": "__survived"}, latest={"__before": "__stay"},
     )
-    label_cols = ["hadm_id", "next_admittime", "days_to_next", "readmitted_30"]
-    if with_previous_stay:
-        label_cols.append("prev_hadm_id")
-    history = survivor_history(with_length(exclude_deaths(base)), bucket_days)
-    out = history.join(labels.select(*label_cols), "hadm_id", "inner")
-    return out.select(*STAY_FEATURE_COLUMNS, *(["prev_hadm_id"] if with_previous_stay else []))
+    history = exclude_deaths(labelled).select(
+        "*", F.col("__before.length").alias("prev_length"), F.col("__before.admittime").alias("last_admittime"),
+        (F.col("__survived_upto") - 1).alias("No_of_admission"),
+    ).withColumn("days_since_last", whole_days("last_admittime", "admittime"))
+    return history.select(*STAY_FEATURE_COLUMNS, *(["prev_hadm_id"] if with_previous_stay else []))
 
 
 def readmission_episodes(labelled: DataFrame, bucket_days: int = BUCKET_DAYS) -> DataFrame:

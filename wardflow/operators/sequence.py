@@ -44,6 +44,7 @@ def ordered_neighbours(
     running: Mapping[str, str] | None = None,
     total: str | None = None,
     running_totals: bool = False,
+    latest: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add sequence columns to ``df``.
 
@@ -56,10 +57,12 @@ def ordered_neighbours(
     running  {output: source column} inclusive running sum along the sequence
     total    output name for the number of rows in the entity's sequence
     running_totals  also add ``<output>_total``, each running column's sum over the sequence
+    latest   {output: source column} value of the nearest earlier row where it is not NULL
     """
     prev = dict(prev or {})
     nxt = dict(nxt or {})
     running = dict(running or {})
+    latest = dict(latest or {})
     entity = list(entity)
     order = list(order)
     b = f"{_PREFIX}b"
@@ -75,6 +78,8 @@ def ordered_neighbours(
     inner += [F.lag(src).over(w1).alias(f"{_PREFIX}p_{out}") for out, src in prev.items()]
     inner += [F.lead(src).over(w1).alias(f"{_PREFIX}n_{out}") for out, src in nxt.items()]
     inner += [F.sum(src).over(w1_run).alias(f"{_PREFIX}r_{out}") for out, src in running.items()]
+    w1_before = w1.rowsBetween(Window.unboundedPreceding, -1)
+    inner += [F.last(src, ignorenulls=True).over(w1_before).alias(f"{_PREFIX}l_{out}") for out, src in latest.items()]
     rows = rows.select("*", *inner)
 
     # Per-group summary: count, first row (for the previous group's lead), last row (for
@@ -85,6 +90,8 @@ def ordered_neighbours(
     if prev:
         aggs.append(F.max(F.struct(*order, *[F.col(s).alias(o) for o, s in prev.items()])).alias("__seq_last"))
     aggs += [F.sum(src).alias(f"{_PREFIX}gs_{out}") for out, src in running.items()]
+    for out, src in latest.items():
+        aggs.append(F.max(F.when(F.col(src).isNotNull(), F.struct(*order, F.col(src).alias(out)))).alias(f"{_PREFIX}gl_{out}"))
     groups = rows.groupBy(*keys).agg(*aggs)
 
     w2 = Window.partitionBy(*entity).orderBy(b) if entity else Window.orderBy(b)
@@ -98,6 +105,8 @@ def ordered_neighbours(
         g_cols.append(F.coalesce(F.sum(gc).over(before), F.lit(0)).alias(f"{_PREFIX}off"))
     for out in running:
         g_cols.append(F.sum(f"{_PREFIX}gs_{out}").over(before).alias(f"{_PREFIX}ro_{out}"))
+    for out in latest:
+        g_cols.append(F.last(f"{_PREFIX}gl_{out}", ignorenulls=True).over(before)[out].alias(f"{_PREFIX}lo_{out}"))
     whole = w2.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if total is not None:
         g_cols.append(F.sum(gc).over(whole).alias(f"{_PREFIX}tot"))
@@ -125,6 +134,7 @@ def ordered_neighbours(
         # SQL running-sum semantics: NULL until the first non-NULL value of the sequence.
         ro, r = F.col(f"{_PREFIX}ro_{out}"), F.col(f"{_PREFIX}r_{out}")
         out_cols.append(F.when(r.isNull(), ro).otherwise(F.coalesce(ro, F.lit(0)) + r).alias(out))
+    out_cols += [F.coalesce(f"{_PREFIX}l_{out}", f"{_PREFIX}lo_{out}").alias(out) for out in latest]
     if total is not None:
         out_cols.append(F.col(f"{_PREFIX}tot").cast("bigint").alias(total))
     if running_totals:

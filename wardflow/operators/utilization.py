@@ -6,6 +6,8 @@ happens map-side), so the event tables shuffle once, as small (hadm_id, count) r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,13 @@ def stay_event_counts(
     )
 
 
+def event_counts(procedures: DataFrame, prescriptions: DataFrame, labs: DataFrame) -> DataFrame:
+    """The three counts of every stay that has any such rows, without reading the stays."""
+    counted = [procedure_counts(procedures), medication_counts(prescriptions), abnormal_lab_counts(labs)]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counted)
+    return every.groupBy("hadm_id").agg(*[F.max(c).alias(c) for c in COUNT_COLUMNS])
+
+
 def previous_utilization(stay_counts: DataFrame) -> DataFrame:
     """The previous stay's three counts as ``prev_num_*``, over all given stays.
 
@@ -72,11 +81,11 @@ def previous_utilization(stay_counts: DataFrame) -> DataFrame:
         bucket=stay_bucket(),
         prev={"prev_hadm_id": "hadm_id"},
     )
-    return attach_previous_counts(seq.select("hadm_id", "prev_hadm_id"), stay_counts)
+    return attach_previous_counts(seq.select("hadm_id", "prev_hadm_id"), stay_counts).drop("prev_hadm_id")
 
 
 def attach_previous_counts(with_prev: DataFrame, stay_counts: DataFrame) -> DataFrame:
-    """Join the counts of ``prev_hadm_id`` (from :func:`stay_event_counts`) as ``prev_num_*``.
+    """Add the counts of each row's ``prev_hadm_id`` as ``prev_num_*``.
 
     First stays have no previous one and would all meet in one task as NULL keys. They join
     by their own id instead, marked so that they match nothing.
@@ -85,6 +94,6 @@ def attach_previous_counts(with_prev: DataFrame, stay_counts: DataFrame) -> Data
         F.col("hadm_id").alias("__key"), F.lit(False).alias("__first"), *[F.col(c).alias(f"prev_{c}") for c in COUNT_COLUMNS]
     )
     keyed = with_prev.select(
-        "hadm_id", F.coalesce("prev_hadm_id", "hadm_id").alias("__key"), F.col("prev_hadm_id").isNull().alias("__first")
+        "*", F.coalesce("prev_hadm_id", "hadm_id").alias("__key"), F.col("prev_hadm_id").isNull().alias("__first")
     )
-    return keyed.join(prev, ["__key", "__first"], "left").select("hadm_id", *[f"prev_{c}" for c in COUNT_COLUMNS])
+    return keyed.join(prev, ["__key", "__first"], "left").drop("__key", "__first")
