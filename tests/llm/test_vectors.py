@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from wardflow.llm import vectors
 
@@ -35,6 +36,26 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert all(a[1] <= b[1] for a, b in zip(got, expected)) and found >= 0.97 * links
 
 
+@pytest.mark.parametrize("levels", [6, 10, 12])
+def test_pairs_of_a_dense_cluster_meet_at_any_depth(levels):
+    draw = np.random.default_rng(levels)
+    points = draw.standard_normal(64) / 8 + 0.3 * draw.standard_normal((20_000, 64)) / 8
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    some = points[:400]
+    a, b = np.nonzero(np.triu(some @ some.T >= 0.9, 1))
+    row, cell = vectors.Forest(points, levels, 0.4 * (0.2 / 64) ** 0.5, vectors.tree_count(levels)).cells(some)
+    cells = [set() for _ in some]
+    for r, c in zip(row.tolist(), cell.tolist()):
+        cells[r].add(c)
+    assert np.mean([not cells[i].isdisjoint(cells[j]) for i, j in zip(a[::50], b[::50])]) >= 0.93
+
+
+def test_vectors_link_with_others_of_their_length(spark):
+    rows = [(1, [1.0, 0.1]), (2, [1.0, 0.0]), (3, [1.0, 0.1, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert sorted(r.component_id for r in vectors.similar_vectors(frame).collect()) == [1, 1, 3, 3, 5]
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vectors.similar_vectors(frame).collect()] == [(1, 0, 1, True)]

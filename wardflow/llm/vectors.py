@@ -16,7 +16,7 @@ from wardflow.plans.common import write_table
 from wardflow.session import run_dir
 
 SIMILAR = 0.9
-TREES = 6
+TREES = 6  # and one more for every two levels, which keeps recall above 0.95 inside dense clusters of any depth
 LEAF_ROWS = 1_000
 MOST_LEVELS = 13  # 8,192 leaves a tree; beyond about 8 million vectors the leaves grow instead
 SAMPLE_ROWS = 50_000  # vectors that the split points are fitted on
@@ -108,27 +108,52 @@ def _compare(similar: float):
     return compare
 
 
-def similar_vectors(vectors: DataFrame, similar: float = SIMILAR, trees: int = TREES) -> DataFrame:
+def tree_count(levels: int) -> int:
+    return TREES + levels // 2
+
+
+def similar_vectors(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` per row of ``vectors(vec_id, embedding)``.
 
     Every link is checked by its cosine in double precision. Equal vectors are compared once
     and counted as often as they occur. Vectors that are null, zero, hold null or non-finite
-    components, have no vec_id, or differ in length from most others link with nothing.
+    components, or have no vec_id link with nothing, and vectors only with others of their length.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    # Single-precision vectors travel as such; cosines are always taken in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = rows.where(sound & F.col("vec_id").isNotNull())
-    common = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (common["n"] if common else 0))
     distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = write_table(distinct, run_dir(spark, "distinct-vectors"))
 
-    levels = min(MOST_LEVELS, max(0, math.ceil(math.log2(max(1, distinct.count()) / LEAF_ROWS))))
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).count().where("count > 1").collect()
+    found = spark.createDataFrame([], "vec_id long, links long, low long")
+    for length, count in lengths:
+        found = found.unionByName(_links(distinct.where(F.size("embedding") == length), length, count, similar, kind))
+
+    groups = connected_components(found.select(F.col("vec_id").alias("src"), F.col("low").alias("dst")))
+    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    labels = distinct.join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"),
+    )
+    linked = spread_join(rows.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding"))), labels, "embedding", spread_by="vec_id")
+    component = F.coalesce("component_id", "vec_id")
+    return linked.select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        (F.col("vec_id") == component).alias("kept"),
+    )
+
+
+def _links(distinct: DataFrame, dims: int, count: int, similar: float, kind: str) -> DataFrame:
+    """``vec_id, links, low``: links found in each cell by ``count`` different vectors of ``dims`` components."""
+    spark = distinct.sparkSession
+    levels = min(MOST_LEVELS, max(0, math.ceil(math.log2(count / LEAF_ROWS))))
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    dims = common["n"] if common else 1
     spill = 0.4 * math.sqrt((2 - 2 * similar) / dims)  # of a barely similar pair's typical distance along an axis
-    shared = spark.sparkContext.broadcast(Forest(_unit(sample) if len(sample) else np.ones((1, dims)), levels, spill, trees))
+    shared = spark.sparkContext.broadcast(Forest(_unit(sample), levels, spill, tree_count(levels)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,7 +161,7 @@ def similar_vectors(vectors: DataFrame, similar: float = SIMILAR, trees: int = T
             yield batch.assign(cells=pd.Series(cell).groupby(row).agg(list).to_numpy())
 
     dealt = write_table(
-        distinct.mapInPandas(deal, "embedding array<double>, vec_id long, copies long, cells array<long>"), run_dir(spark, "cells")
+        distinct.mapInPandas(deal, f"embedding {kind}, vec_id long, copies long, cells array<long>"), run_dir(spark, "cells")
     )
     placed = dealt.withColumn("cell", F.explode("cells"))
     # A crowded cell is cut into blocks, and each pair of blocks is a task of its own.
@@ -146,20 +171,7 @@ def similar_vectors(vectors: DataFrame, similar: float = SIMILAR, trees: int = T
     found = placed.groupBy("cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
         _compare(similar), "vec_id long, links long, low long"
     )
-    found = write_table(found, run_dir(spark, "vector-links"))
-
-    groups = connected_components(found.select(F.col("vec_id").alias("src"), F.col("low").alias("dst")))
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    labels = distinct.join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-    )
-    linked = spread_join(rows.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding"))), labels, "embedding", spread_by="vec_id")
-    component = F.coalesce("component_id", "vec_id")
-    return linked.select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
-    )
+    return write_table(found, run_dir(spark, "vector-links"))
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
