@@ -57,7 +57,7 @@ def test_cross_validation_scores_patients_it_never_saw(spark, sf001):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_a_reloaded_model_scores_later_patients(spark, name):
     root = data_root(name)
-    earlier, newest = validation._by_period(spark, root)
+    earlier, newest = validation.by_period(spark, root)
     scored = validation.temporal_validation(spark, root).collect()
     check_scores(spark, root, scored, earlier, newest, fx.collect_vocabulary(earlier))
 

@@ -62,7 +62,7 @@ def naive_bayes_readmission(spark: SparkSession, root: str) -> DataFrame:
     return train_and_score(spark, root, classifier, test_share=0.3, seed=7).predictions
 
 
-def _by_period(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def by_period(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Cohort stays of earlier anchor year groups, and those of the newest group that has any."""
     periods = read_table(spark, root, "patients", ["subject_id", "anchor_year_group"]).dropna()
     stays = cohort_table(spark, root).join(periods, "subject_id")
@@ -72,7 +72,7 @@ def _by_period(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def temporal_validation(spark: SparkSession, root: str) -> DataFrame:
     """Train on patients of earlier periods, store the model, reload it and score the newest period's stays."""
-    earlier, newest = _by_period(spark, root)
+    earlier, newest = by_period(spark, root)
     folder = run_dir(spark, "temporal-validation")
     fit_model(earlier, f"{folder}/train").save(spark, f"{folder}/model")
     return write_table(load_model(spark, f"{folder}/model").score(newest), f"{folder}/scores")
