@@ -39,9 +39,14 @@ def build_cohort(
     """One plan: one sequence pass over the stays (labels, previous stay and history), then
     key joins of demographics, the stay's own comorbidity profile and the previous stay's
     event counts."""
+    return cohort_rows(stays, patients, comorbidity_profile(diagnoses, codes), event_counts(procedures, prescriptions, labs))
+
+
+def cohort_rows(stays: DataFrame, patients: DataFrame, profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    """The cohort from stays, patients and what is already known of each stay's diagnoses and events."""
     features = stay_features(stays, with_previous_stay=True)
-    profiled = attach_demographics(features, patients).join(comorbidity_profile(diagnoses, codes), "hadm_id", "left")
-    return attach_previous_counts(profiled, event_counts(procedures, prescriptions, labs)).select(*COHORT_COLUMNS)
+    profiled = attach_demographics(features, patients).join(profiles, "hadm_id", "left")
+    return attach_previous_counts(profiled, counts).select(*COHORT_COLUMNS)
 
 
 def surviving_demographics(stays: DataFrame, patients: DataFrame) -> DataFrame:

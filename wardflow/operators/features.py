@@ -39,8 +39,8 @@ SPLIT_SEED = 22
 TEST_FRACTION = 0.2
 
 
-def fill_missing(cohort: DataFrame) -> DataFrame:
-    """Model inputs: label, the four categories as they are, 39 numeric inputs as doubles.
+def fill_missing(cohort: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Model inputs: label, the four categories as they are, 39 numeric inputs as doubles, then ``keep``.
 
     ``is_first_admission`` is decided before filling; ``days_since_last`` NULL -> -1,
     previous-stay values NULL -> 0, any other numeric NULL -> 0.
@@ -52,7 +52,7 @@ def fill_missing(cohort: DataFrame) -> DataFrame:
         else:
             expr = F.coalesce(F.col(c).cast("double"), F.lit(SPECIAL_FILLS.get(c, 0.0)))
         cols.append(expr.alias(c))
-    return cohort.select(*cols)
+    return cohort.select(*cols, *keep)
 
 
 def category_vocabulary(cohort: DataFrame, columns: Sequence[str] = CATEGORICAL) -> DataFrame:
