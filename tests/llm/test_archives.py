@@ -1,7 +1,7 @@
 import hashlib
 import random
 
-from wardflow.llm.archives import archive_pages, merge_runs, url_key
+from wardflow.llm.archives import archive_pages, capture_index, merge_runs, url_key, write_archives
 
 COLUMNS = "page_id long, url string, html string, archive string"
 
@@ -27,6 +27,18 @@ def test_pages_survive_the_archives(spark):
     assert keys == sorted(keys)
 
 
+def test_archives_are_cut_by_bytes(spark, tmp_path):
+    sizes = [10, 900, 5_000, 40_000, 90_000, 300_000] * 20
+    pages = spark.createDataFrame([(i, None, str(i % 10) * size) for i, size in enumerate(sizes)], "page_id long, url string, html string")
+    write_archives(pages, f"{tmp_path}/archives", archive_bytes=200_000)
+    held = {}
+    for row in capture_index(f"{tmp_path}/archives", spark).collect():
+        held.setdefault(row.archive, []).append((row.record_length, row.page_id))
+    assert sorted(page for records in held.values() for _, page in records) == list(range(len(sizes)))
+    assert all(len(records) == 1 or sum(length for length, _ in records) <= 200_000 for records in held.values())
+    assert max(map(len, held.values())) > 5
+
+
 def test_no_pages_give_no_captures(spark):
     assert archive_pages(spark.createDataFrame([], COLUMNS)).count() == 0
 

@@ -17,6 +17,8 @@ from wardflow.session import run_dir
 
 END = "\r\n\r\n"
 SMALLEST_SHARED = 100  # bytes; shorter payloads are always stored
+ARCHIVE_BYTES = 1 << 26  # a whole archive is read at once
+SMALL_RECORD = 12  # records up to 2**12 bytes share archives
 RECORD_ID = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = (
@@ -27,13 +29,14 @@ ORDERED = CAPTURES + ", range_no int, position long"
 ORDER = ["url_key", "captured_at", "page_id", "archive", "record_offset"]
 
 
-def write_archives(pages: DataFrame, path: str, records_per_archive: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one WARC record per row of ``pages(page_id, url, html)`` under the folder ``path``.
 
     Of the pages with one payload of at least 100 bytes, the smallest page_id is stored in
     full and the others as revisits that refer to it. A null html is an empty payload, a null
     url leaves out the target, rows that repeat the stored page_id are stored again. The
-    capture date is the time of the call.
+    capture date is the time of the call. An archive holds at most ``archive_bytes``, or one record
+    that is larger.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("size", F.octet_length("html"))
@@ -60,10 +63,15 @@ def write_archives(pages: DataFrame, path: str, records_per_archive: int = 10_00
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     )
     # Each record ends with two line ends, which is what the text writer puts after a row.
-    (
-        pages.select(F.concat(header, F.lit(END), block).alias("record"))
-        .write.option("lineSep", END).option("maxRecordsPerFile", records_per_archive).text(path)
-    )
+    records = pages.select(F.concat(header, F.lit(END), block).alias("record"), F.monotonically_increasing_id().alias("row"))
+    # Records of about one size go together, and of as many rows of a task in a row as would fit
+    # if all had that size: so archives are cut by bytes without moving or counting the pages.
+    size_class = F.greatest(F.lit(SMALL_RECORD), F.ceil(F.log2(F.octet_length("record") + len(END)))).cast("int")
+    records = records.withColumn("size_class", size_class)
+    fit = F.greatest(F.lit(1), F.floor(archive_bytes / F.pow(F.lit(2), "size_class")))
+    row_in_task = F.col("row").bitwiseAND((1 << 33) - 1)
+    records = records.select("record", "size_class", F.floor(row_in_task / fit).alias("cut"))
+    records.write.option("lineSep", END).partitionBy("size_class", "cut").text(path)
 
 
 def url_key(url: str | None) -> str:
