@@ -21,6 +21,7 @@ MOST_BITS = 2
 SEED = 42
 SAMPLE_ROWS = 50_000  # fingerprints that the shared top of the tree is fitted on
 SHARD_ROWS = 100_000
+BLOCK_ROWS = 400_000  # larger shards are cut, and each pair of blocks is a task of its own
 LEAF_ROWS = 400
 
 
@@ -121,6 +122,19 @@ def _links(reach: int):
     return link
 
 
+def in_blocks(dealt: DataFrame, most: int) -> DataFrame:
+    """Add ``low, high``: every two rows of a shard meet in some group of ``shard, low, high``.
+
+    Shards of up to ``most`` rows are one group. Rows of larger ones are dealt to blocks, and
+    each pair of blocks is a group.
+    """
+    blocks = dealt.groupBy("shard").agg(F.ceil(F.count("*") / most).alias("blocks"))
+    placed = dealt.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("print"), "blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    placed = placed.withColumn("other", F.explode(others))
+    return placed.select("print", "doc_id", "home", "shard", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, reach: int = MOST_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` per row of ``docs``.
 
@@ -134,17 +148,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, reach: int = MO
     distinct = found.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
     distinct = write_table(distinct, run_dir(spark, "distinct-fingerprints"))
 
-    levels = max(0, math.ceil(math.log2(max(1, distinct.count()) / SHARD_ROWS)))
-    sample = distinct.orderBy(F.xxhash64("print")).limit(SAMPLE_ROWS).toPandas() if levels else None
-    tree = plant(sample["print"].to_numpy(), levels) if levels else None
+    total, tree = distinct.count(), None
+    if total > SHARD_ROWS:
+        share = int(min(1.0, SAMPLE_ROWS / total) * 10**12)
+        sample = distinct.where(F.pmod(F.xxhash64("print"), F.lit(10**12)) < share).select("print").toPandas()
+        tree = plant(sample["print"].to_numpy(), math.ceil(math.log2(total / SHARD_ROWS)))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, rows, home in route(tree, batch["print"].to_numpy(), reach):
                 yield batch.iloc[rows].assign(shard=shard, home=home)
 
-    dealt = distinct.mapInPandas(deal, "print long, doc_id long, shard long, home boolean")
-    links = dealt.groupBy("shard").applyInPandas(_links(reach), "src long, dst long")
+    dealt = write_table(distinct.mapInPandas(deal, "print long, doc_id long, shard long, home boolean"), run_dir(spark, "fingerprint-shards"))
+    links = in_blocks(dealt, BLOCK_ROWS).groupBy("shard", "low", "high").applyInPandas(_links(reach), "src long, dst long")
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     labels = distinct.join(groups, "doc_id", "left").select("print", F.coalesce("component", "doc_id").alias("component_id"))
     return spread_join(found, labels, "print", spread_by="doc_id").select(
