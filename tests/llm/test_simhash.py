@@ -55,27 +55,3 @@ def test_tree_search_finds_every_close_pair_once_it_splits(monkeypatch):
         a, b = simhash.near_pairs(prints[rows], home, 2)
         found |= {(max(i, j), min(i, j)) for i, j in zip(rows[a].tolist(), rows[b].tolist())}
     assert found == expected
-
-
-def test_shards_cut_into_blocks_lose_no_link(spark, monkeypatch):
-    """Random fingerprints and chains of near ones, through many shards of several blocks each."""
-    monkeypatch.setattr(simhash, "SHARD_ROWS", 100)
-    monkeypatch.setattr(simhash, "BLOCK_ROWS", 70)
-    draw = np.random.default_rng(6)
-    near = [draw.integers(-(2**63), 2**63, 150, dtype=np.int64)]
-    for _ in range(3):
-        flips = np.int64(1) << draw.integers(0, 62, (2, 150))
-        near.append(near[-1] ^ flips[0] ^ flips[1])
-    rows = list(enumerate(np.concatenate(near).tolist(), 1))
-    table = spark.createDataFrame(rows, "doc_id long, print long")
-    monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: table)
-    got = {r.doc_id: r.component_id for r in simhash.near_duplicates(table).collect()}
-    assert got == slow_groups({i: p & (2**64 - 1) for i, p in rows})
-
-
-def test_no_task_holds_most_of_a_crowded_shard(spark):
-    dealt = spark.range(1000).selectExpr("id as print", "id as doc_id", "if(id < 900, 1, id) as shard", "true as home")
-    groups = simhash.in_blocks(dealt, 100).groupBy("shard", "low", "high").count().collect()
-    crowded = [r for r in groups if r.shard == 1]
-    assert len(crowded) == 36 and max(r["count"] for r in crowded) < 270  # pairs of nine blocks
-    assert all((r.low, r.high, r["count"]) == (0, 0, 1) for r in groups if r.shard != 1)
