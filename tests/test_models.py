@@ -137,3 +137,10 @@ def test_stratified_folds_balanced(spark, planted):
     for lab in (0, 1):
         c = folds[folds.label == lab]["count"]
         assert c.max() - c.min() <= 1
+
+
+def test_exact_search_sends_each_test_row_out_once_after_the_first_look(planted, monkeypatch):
+    visits, search = [], knn._search
+    monkeypatch.setattr(knn, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest))
+    knn.exact_candidates(planted[0], 11, cell_rows=40)
+    assert visits[-1].agg(F.max(F.size("cells"))).first()[0] == 1
