@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -144,3 +145,10 @@ def test_exact_search_sends_each_test_row_out_once_after_the_first_look(planted,
     monkeypatch.setattr(knn, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest))
     knn.exact_candidates(planted[0], 11, cell_rows=40)
     assert visits[-1].agg(F.max(F.size("cells"))).first()[0] == 1
+
+
+def test_distances_to_centres_are_held_for_few_rows_at_a_time():
+    points = np.random.default_rng(5).normal(size=(1_000, 3))
+    parts = list(knn._distances(pd.Series(list(points)), points[:7]))
+    assert max(len(part) for part in parts) == knn.ROWS_AT_ONCE
+    assert np.allclose(np.concatenate(parts), ((points[:, None] - points[None, :7]) ** 2).sum(axis=2))
