@@ -140,6 +140,13 @@ def test_stratified_folds_balanced(spark, planted):
         assert c.max() - c.min() <= 1
 
 
+def test_training_rows_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert ml.fit_partitions(spark, 0) == ml.fit_partitions(spark, 5_000) == 1
+    assert ml.fit_partitions(spark, 5_000 * cores) == ml.fit_partitions(spark, 400_000 * cores) == cores
+    assert ml.fit_partitions(spark, 1_000_000 * cores) == 2 * cores
+
+
 def test_exact_search_sends_each_test_row_out_once_after_the_first_look(planted, monkeypatch):
     visits, search = [], knn._search
     monkeypatch.setattr(knn, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest))
