@@ -1,4 +1,5 @@
 import datetime
+import re
 
 import numpy as np
 import pytest
@@ -56,3 +57,13 @@ def test_results_go_to_the_stay_admitted_last_and_a_busy_patient_is_spread(spark
         stay = 12 if 50 <= i <= 60 else 11 if 60 < i <= 70 else 10 if i <= 900 else None
         assert found[i] == (stay, "matched" if stay else "none")
     assert [found[i] for i in (2_000, 2_001, 2_002)] == [(99, "recorded"), (14, "matched"), (None, "none")]
+
+
+def test_results_are_dealt_to_as_many_tasks_as_asked(spark, capsys):
+    stays = spark.createDataFrame([(1, 10, at(0), at(9))], "subject_id long, hadm_id long, admittime timestamp_ntz, dischtime timestamp_ntz")
+    labs = spark.createDataFrame([(i, 1, None, at(i)) for i in range(20)], "labevent_id long, subject_id long, hadm_id long, charttime timestamp_ntz")
+    found = attribute_to_stays(labs, stays, partitions=20)
+    assert found.where("stay_source = 'matched'").count() == 10
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(subject_id#\d+L, day#\d+L, 20\)", plan) and re.search(r"hashpartitioning\(labevent_id#\d+L, 20\)", plan)

@@ -15,19 +15,24 @@ def _days(start: str, end: str):
     return F.explode(F.sequence(day_bucket(start, 1), day_bucket(end, 1)))
 
 
-def attribute_to_stays(labs: DataFrame, stays: DataFrame) -> DataFrame:
+def attribute_to_stays(labs: DataFrame, stays: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give lab results without a ``hadm_id`` the stay of their patient in which they were drawn.
 
     ``stay_source`` tells whether the stay was 'recorded', 'matched' or 'none'. Where stays
     overlap, the one admitted last counts, then the largest id. Results are matched by patient
-    and day, so a patient with very many results or stays is spread over many tasks.
+    and day, so a patient with very many results or stays is spread over many tasks. Results are
+    dealt to ``partitions`` tasks, if given: the more results, the more there should be.
     """
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(partitions, *keys) if partitions else rows
+
     labs = labs.withColumn("day", F.when(F.col("hadm_id").isNull(), day_bucket("charttime", 1)))
     spans = stays.where("admittime <= dischtime").select("subject_id", "admittime", "dischtime", F.col("hadm_id").alias("stay"))
     spans = spans.withColumn("day", _days("admittime", "dischtime"))
     missing = labs.where("hadm_id is null").select("labevent_id", "subject_id", "charttime", "day")
-    fitting = missing.join(spans, ["subject_id", "day"]).where("charttime between admittime and dischtime")
-    matched = fitting.groupBy("labevent_id").agg(F.max(F.struct("admittime", "stay"))["stay"].alias("stay"))
+    fitting = dealt(missing, "subject_id", "day").join(spans, ["subject_id", "day"]).where("charttime between admittime and dischtime")
+    matched = dealt(fitting, "labevent_id").groupBy("labevent_id").agg(F.max(F.struct("admittime", "stay"))["stay"].alias("stay"))
     source = F.when(F.col("hadm_id").isNotNull(), "recorded").when(F.col("stay").isNotNull(), "matched").otherwise("none")
     return labs.drop("day").join(matched, "labevent_id", "left").withColumn("stay_source", source).withColumn(
         "hadm_id", F.coalesce("hadm_id", "stay")

@@ -16,11 +16,15 @@ from wardflow.operators.sequence import ordered_neighbours
 from wardflow.plans.common import SQL_LABELS_CTE, output_path, stays, write_table
 from wardflow.sources.tables import read_table
 
+RESULTS_PER_TASK = 250_000
+
 
 def lab_stay_attribution(spark: SparkSession, root: str) -> DataFrame:
     """All lab results once, those without a stay number placed in the stay they were drawn in; written as a table."""
     labs = read_table(spark, root, "labevents", ["labevent_id", "subject_id", "hadm_id", "itemid", "charttime", "flag"])
-    found = attribute_to_stays(lab_ops.dedupe_labevents(labs), stays(spark, root)).select(*labs.columns, "stay_source")
+    partitions = -(-labs.count() // RESULTS_PER_TASK) or 1
+    once = lab_ops.dedupe_labevents(labs.repartition(partitions, "labevent_id"))
+    found = attribute_to_stays(once, stays(spark, root), partitions).select(*labs.columns, "stay_source")
     return write_table(found, output_path(spark, root, "labevents-with-stays"))
 
 
