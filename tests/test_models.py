@@ -147,6 +147,10 @@ def test_training_rows_are_spread_over_the_cores(spark):
     assert ml.fit_partitions(spark, 1_000_000 * cores) == 2 * cores
 
 
+def test_boosting_keeps_no_nodes_of_rows_between_levels(spark):
+    assert not ml.boosted_trees_classifier().getCacheNodeIds()
+
+
 def test_exact_search_sends_each_test_row_out_once_after_the_first_look(planted, monkeypatch):
     visits, search = [], knn._search
     monkeypatch.setattr(knn, "_search", lambda rows, *rest: visits.append(rows) or search(rows, *rest))

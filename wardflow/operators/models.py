@@ -241,9 +241,10 @@ def calibrated_svm(
 def boosted_trees_classifier(
     rounds: int = 200, learning_rate: float = 0.1, max_depth: int = 4, seed: int = 42, max_bins: int = 128, label: str = "label"
 ) -> GBTClassifier:
+    """Shallow trees are walked anew for each level: that is faster than keeping every row's node between levels."""
     return GBTClassifier(
         featuresCol="features", labelCol=label, weightCol="weight", maxIter=rounds, stepSize=learning_rate,
-        maxDepth=max_depth, seed=seed, lossType="logistic", maxBins=max_bins, checkpointInterval=10, cacheNodeIds=True,
+        maxDepth=max_depth, seed=seed, lossType="logistic", maxBins=max_bins, checkpointInterval=10, cacheNodeIds=False,
     )
 
 
