@@ -158,6 +158,16 @@ def test_exact_search_sends_each_test_row_out_once_after_the_first_look(planted,
     assert visits[-1].agg(F.max(F.size("cells"))).first()[0] == 1
 
 
+def test_exact_search_gives_every_core_pairs_of_blocks(planted, monkeypatch):
+    blocks, search = [], knn._search
+    monkeypatch.setattr(knn, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(knn, "_search", lambda *args: blocks.append(args[-1]) or search(*args))
+    data = planted[0]
+    knn.exact_candidates(data, 11, cell_rows=40)
+    pairs = -(-data.n_train // blocks[-1]) * -(-data.test.count() // blocks[-1])
+    assert pairs >= data.test.sparkSession.sparkContext.defaultParallelism
+
+
 def test_distances_to_centres_are_held_for_few_rows_at_a_time():
     points = np.random.default_rng(5).normal(size=(1_000, 3))
     parts = list(knn._distances(pd.Series(list(points)), points[:7]))
